@@ -34,7 +34,7 @@ from brewlake.schema import DEFAULT_SPEC, TableSpec
 
 _SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
 _N, _VALS, _NCUR, _RN, _PREV, _OPENS = "_n", "_vals", "_ncur", "_rn", "_prev", "_opens"
-_FIRST_OPEN, _NEXT = "_first_open", "_next"
+_FIRST_OPEN, _FIRST_ORD, _NEXT = "_first_open", "_first_ord", "_next"
 HISTORY_SIDE, SNAPSHOT_SIDE = 0, 1
 
 
@@ -112,6 +112,7 @@ def merge(
     snapshots: DataFrame,
     spec: TableSpec = DEFAULT_SPEC,
     effective_date: dt.date | str | Column | None = None,
+    diagnose: bool = False,
 ) -> DataFrame:
     """Apply raw snapshot rows to a history; returns the whole new history.
 
@@ -120,6 +121,10 @@ def merge(
     rows without a key or of a key with two distinct rows in one snapshot are
     left out.  Each snapshot takes effect on the date in its name unless
     ``effective_date`` is given.  ``history=None`` is a first load.
+
+    With ``diagnose=True`` nothing is merged; the result is one row holding
+    the first ``snapshot_id`` whose date precedes the start of a version it
+    would close (NULL when the merge is valid).
     """
     keys = list(spec.keys)
     parts = [_snapshot_side(snapshots, spec, effective_date)]
@@ -154,13 +159,17 @@ def merge(
     )
     versions = rows.withColumn(_OPENS, opens).where((F.col(_SIDE) == HISTORY_SIDE) | F.col(_OPENS))
 
-    versions = versions.withColumn(
-        _FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key)
-    ).withColumn(_NEXT, F.lead(_D).over(in_order))
+    versions = (
+        versions.withColumn(_FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key))
+        .withColumn(_FIRST_ORD, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_ORD))).over(by_key))
+        .withColumn(_NEXT, F.lead(_D).over(in_order))
+    )
+    if diagnose:
+        return versions.where(_bad_close(spec)).agg(F.min(_FIRST_ORD).alias("snapshot_id"))
 
     is_hist = F.col(_SIDE) == HISTORY_SIDE
     closes = is_hist & F.col(_FIRST_OPEN).isNotNull()
-    bad_close = closes & (F.col(_FIRST_OPEN) < F.col(spec.start))
+    bad_close = _bad_close(spec)
     key_text = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
     end = (
         F.when(
@@ -185,8 +194,13 @@ def merge(
         .when(F.col(_NEXT).isNull(), F.lit(1))
         .otherwise(F.lit(0))
     )
+    # Opened versions store '' country as NULL; history rows keep what is stored.
+    fields = [
+        F.when(is_hist, F.col(f)).otherwise(blank_to_null(F.col(f))).alias(f) if f == "country" else F.col(f)
+        for f in spec.fields
+    ]
     merged = versions.select(
-        *spec.fields,
+        *fields,
         start.cast("date").alias(spec.start),
         end.cast("date").alias(spec.end),
         flag.cast("int").alias(spec.flag),
@@ -196,6 +210,19 @@ def merge(
     return merged
 
 
+def _bad_close(spec: TableSpec) -> Column:
+    closes = (F.col(_SIDE) == HISTORY_SIDE) & F.col(_FIRST_OPEN).isNotNull()
+    return closes & (F.col(_FIRST_OPEN) < F.col(spec.start))
+
+
+def first_invalid_snapshot(history: DataFrame | None, snapshots: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> str | None:
+    """The first snapshot that cannot be merged (dated before a version it would close)."""
+    if history is None:
+        return None
+    row = merge(history, snapshots, spec, diagnose=True).first()
+    return None if row is None else row["snapshot_id"]
+
+
 def initial_load(snapshot: DataFrame, spec: TableSpec = DEFAULT_SPEC, effective_date=None) -> DataFrame:
     """First history from one snapshot: every clean record opens a current version."""
     return merge(None, snapshot, spec, effective_date)

@@ -11,9 +11,15 @@ def prefixed(alias: str, cols=RECORD_FIELDS) -> str:
     return ", ".join(f"{alias}.{c}" for c in cols)
 
 
-def any_distinct(a: str, b: str, cols=TRACKED_FIELDS) -> str:
-    """SQL that is true when two aliases differ on any of ``cols``, null-safely."""
-    return "(" + " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in cols) + ")"
+def any_distinct(a: str, b: str, cols=TRACKED_FIELDS, blank_country: bool = False) -> str:
+    """SQL that is true when two aliases differ on any of ``cols``, null-safely.
+
+    With ``blank_country`` an empty country compares equal to NULL.
+    """
+    def side(alias, c):
+        return f"NULLIF({alias}.{c}, '')" if blank_country and c == "country" else f"{alias}.{c}"
+
+    return "(" + " OR ".join(f"{side(a, c)} IS DISTINCT FROM {side(b, c)}" for c in cols) + ")"
 
 
 # Snapshot rows cleaned: identical rows once, NULL ids and conflicting ids out,
