@@ -137,3 +137,16 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lake,
         history=read_input(spark, data_dir, "silver_history"),
     )
+
+
+def gold_after_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold counts once every pending snapshot is merged, computed without
+    publishing anything: the history plus the snapshots after the ledger mark
+    in one merge pass, then current rows counted per type and country."""
+    from brewlake.operators import scd2
+    from brewlake.plans.snapshot_reports import pending_filter, processing_mark
+
+    mark = processing_mark(read_input(spark, data_dir, "run_ledger"))
+    snaps = read_input(spark, data_dir, "brewery_snapshots").where(pending_filter(mark))
+    history = scd2.merge(read_input(spark, data_dir, "silver_history"), snaps)
+    return gold_counts(history)

@@ -37,6 +37,10 @@ class SnapshotFailedError(RuntimeError):
         self.applied = applied
 
 
+class StopRun(Exception):
+    """Raised by a fault hook to stop a run at a chosen step."""
+
+
 @dataclass
 class RefreshResult:
     applied: list[str]
@@ -114,24 +118,32 @@ def refresh_incremental(
 
     start = history if history is not None else read_history(spark, silver_path)
     todo = snapshots.where(F.col("snapshot_id").isin(pending))
-    bad = scd2.first_invalid_snapshot(start, todo, spec)
-    failed = None
-    if bad is not None:
-        failed = bad
-        pending = [s for s in pending if s < bad]
-        todo = snapshots.where(F.col("snapshot_id").isin(pending))
-    if pending:
-        merged = scd2.merge(start, todo, spec)
-        publish_history(merged, silver_path, spec, marks=pending, fault=fault)
-        if fault:
-            fault("published")
-        ledger_table.append_entries(spark, ledger_path, pending)
+    try:
+        _publish_and_record(spark, scd2.merge(start, todo, spec), pending, silver_path, ledger_path, spec, fault)
+    except StopRun:
+        raise
+    except Exception as error:
+        # Find the first snapshot that cannot be merged; publish those before it.
+        bad = scd2.first_invalid_snapshot(start, todo, spec)
+        if bad is None:
+            raise
+        before = [s for s in pending if s < bad]
+        if before:
+            prefix = snapshots.where(F.col("snapshot_id").isin(before))
+            _publish_and_record(spark, scd2.merge(start, prefix, spec), before, silver_path, ledger_path, spec, fault)
+        result.applied = before
+        raise SnapshotFailedError(bad, before) from error
     result.applied = pending
-    if failed is not None:
-        raise SnapshotFailedError(failed, pending)
     return result
 
 
+def _publish_and_record(spark, merged, names, silver_path, ledger_path, spec, fault) -> None:
+    publish_history(merged, silver_path, spec, marks=names, fault=fault)
+    if fault:
+        fault("published")
+    ledger_table.append_entries(spark, ledger_path, names)
+
+
 def rebuild(spark: SparkSession, snapshots: DataFrame, silver_path: str, spec: TableSpec = DEFAULT_SPEC) -> None:
     """Rebuild the history from every landed snapshot, late ones included."""
     names = _snapshot_ids(snapshots)
@@ -222,10 +234,6 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, f"{root}/silver/brewery")
 
 
-class StopRun(Exception):
-    """Raised by a fault hook to stop a run at a chosen step."""
-
-
 def silver_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incremental run stopped during the write, between the swap's renames
     and between publishing and the ledger append, restarted until it completes."""
