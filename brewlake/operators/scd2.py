@@ -36,6 +36,8 @@ _SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
 _N, _VALS, _NCUR, _RN, _PREV, _OPENS = "_n", "_vals", "_ncur", "_rn", "_prev", "_opens"
 _FIRST_OPEN, _FIRST_ORD, _NEXT = "_first_open", "_first_ord", "_next"
 HISTORY_SIDE, SNAPSHOT_SIDE = 0, 1
+# Text of the error raised when a snapshot is dated before a version it closes.
+MERGE_DATE_ERROR = "precedes the start of the version it would close"
 
 
 class MissingColumnsError(ValueError):
@@ -178,7 +180,7 @@ def merge(
                 F.concat(
                     F.lit("snapshot date "),
                     F.col(_FIRST_OPEN).cast("string"),
-                    F.lit(" precedes the start of the version it would close, key "),
+                    F.lit(f" {MERGE_DATE_ERROR}, key "),
                     key_text,
                 )
             ),

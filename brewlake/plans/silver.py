@@ -37,10 +37,6 @@ class SnapshotFailedError(RuntimeError):
         self.applied = applied
 
 
-class StopRun(Exception):
-    """Raised by a fault hook to stop a run at a chosen step."""
-
-
 @dataclass
 class RefreshResult:
     applied: list[str]
@@ -119,10 +115,10 @@ def refresh_incremental(
     start = history if history is not None else read_history(spark, silver_path)
     todo = snapshots.where(F.col("snapshot_id").isin(pending))
     try:
-        _publish_and_record(spark, scd2.merge(start, todo, spec), pending, silver_path, ledger_path, spec, fault)
-    except StopRun:
-        raise
+        publish_history(scd2.merge(start, todo, spec), silver_path, spec, marks=pending, fault=fault)
     except Exception as error:
+        if scd2.MERGE_DATE_ERROR not in str(error):
+            raise
         # Find the first snapshot that cannot be merged; publish those before it.
         bad = scd2.first_invalid_snapshot(start, todo, spec)
         if bad is None:
@@ -130,15 +126,16 @@ def refresh_incremental(
         before = [s for s in pending if s < bad]
         if before:
             prefix = snapshots.where(F.col("snapshot_id").isin(before))
-            _publish_and_record(spark, scd2.merge(start, prefix, spec), before, silver_path, ledger_path, spec, fault)
+            publish_history(scd2.merge(start, prefix, spec), silver_path, spec, marks=before, fault=fault)
+            _record(spark, before, ledger_path, fault)
         result.applied = before
         raise SnapshotFailedError(bad, before) from error
+    _record(spark, pending, ledger_path, fault)
     result.applied = pending
     return result
 
 
-def _publish_and_record(spark, merged, names, silver_path, ledger_path, spec, fault) -> None:
-    publish_history(merged, silver_path, spec, marks=names, fault=fault)
+def _record(spark, names, ledger_path, fault) -> None:
     if fault:
         fault("published")
     ledger_table.append_entries(spark, ledger_path, names)
@@ -234,6 +231,10 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, f"{root}/silver/brewery")
 
 
+class StopRun(Exception):
+    """Raised by a fault hook to stop a run at a chosen step."""
+
+
 def silver_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incremental run stopped during the write, between the swap's renames
     and between publishing and the ledger append, restarted until it completes."""

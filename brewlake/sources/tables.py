@@ -45,6 +45,12 @@ def restore_backup(spark: SparkSession, path: str) -> None:
     backups = [n for n in files.list_names(spark, parent) if n.startswith(prefix)]
     if backups:
         files.rename(spark, f"{parent}/{backups[-1]}", path)
+        _forget_listing(spark, path)
+
+
+def _forget_listing(spark: SparkSession, path: str) -> None:
+    """Drop the session's cached file listing of ``path`` after it changed."""
+    spark.catalog.refreshByPath(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +67,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     if not table_exists(spark, path):
         return None
+    _forget_listing(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -135,6 +142,7 @@ def replace_table(
             files.rename(spark, backup, path)
         files.delete(spark, staging)
         raise
+    _forget_listing(spark, path)
     if had_old:
         files.delete(spark, backup)
 
