@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from brewlake.functions.naming import file_name
 from brewlake.operators import scd2
 from brewlake.operators.clean import one_snapshot
-from brewlake.schema import DEFAULT_SPEC, HISTORY_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, TableSpec
+from brewlake.schema import DEFAULT_SPEC, HISTORY_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, SNAPSHOT_COLUMNS, TableSpec
 from brewlake.session import new_work_dir, read_input
 from brewlake.sources import ledger as ledger_table
 from brewlake.sources.tables import read_mark, read_table, replace_table, write_table
@@ -365,3 +365,47 @@ PUBLISHED_MERGE_SQL = (
     "SELECT " + ", ".join("NULLIF(country, '') AS country" if c == "country" else c for c in HISTORY_COLUMNS)
     + f" FROM ({MERGED_HISTORY_SQL}) AS merged"
 )
+
+
+def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the snapshots named after the ledger mark (all when the ledger is empty)."""
+    snaps = _snapshots(spark, data_dir)
+    mark = ledger_table.last_file(read_input(spark, data_dir, "run_ledger"))
+    return snaps if mark is None else snaps.where(file_name(F.col("snapshot_id")) > F.lit(mark))
+
+
+def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after applying every pending snapshot in one pass, unpublished.
+
+    Equal to merging the pending snapshots one at a time in name order.
+    """
+    return scd2.merge(_history(spark, data_dir), pending_snapshots(spark, data_dir)).select(*HISTORY_COLUMNS)
+
+
+def new_keys_in_snapshot(spark: SparkSession, data_dir: str, snapshot_id: str | None = None) -> DataFrame:
+    """Clean rows of one snapshot whose id has no version at all in the history
+    (default snapshot: the first of February 2025).
+
+    The history's ids are deduplicated before the anti-join, so the join
+    shuffles one row per id.
+    """
+    from brewlake.operators.clean import clean_snapshots
+
+    snaps = _snapshots(spark, data_dir)
+    snapshot_id = snapshot_id or first_snapshot(snaps, DEFAULT_MERGE_PREFIX)
+    known = _history(spark, data_dir).where(F.col("id").isNotNull()).select("id").distinct()
+    return clean_snapshots(one_snapshot(snaps, snapshot_id)).join(known, "id", "left_anti").select(*SNAPSHOT_COLUMNS)
+
+
+def _new_keys_sql() -> str:
+    from brewlake.plans._sql import CLEAN_CTE, SNAPSHOT
+
+    return f"""
+WITH {CLEAN_CTE}
+SELECT {SNAPSHOT} FROM clean
+WHERE snapshot_id = (SELECT min(snapshot_id) FROM brewery_snapshots WHERE starts_with(snapshot_id, '{DEFAULT_MERGE_PREFIX}'))
+  AND id NOT IN (SELECT id FROM silver_history WHERE id IS NOT NULL)
+"""
+
+
+NEW_KEYS_SQL = _new_keys_sql()

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -130,4 +131,12 @@ class RestJsonDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register ``rest_json`` with the session.
+
+    This module uses only the standard library, so it is shipped to the
+    Python workers by value: executors need not have the package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RestJsonDataSource)
