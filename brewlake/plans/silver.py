@@ -44,6 +44,20 @@ class RefreshResult:
     repaired_ledger: list[str] = field(default_factory=list)
 
 
+def _in_arrival_order(snapshots: DataFrame, mark: str | None, recorded: set) -> tuple[list[str], list[str]]:
+    """(applied, late) names when snapshots are applied in landing order."""
+    arrivals = snapshots.groupBy("snapshot_id").agg(F.min("landed_at").alias("landed_at")).collect()
+    applied, late, running = [], [], mark
+    for row in sorted(arrivals, key=lambda r: (r["landed_at"], r["snapshot_id"])):
+        f = f"{row['snapshot_id']}.json"
+        if running is None or f > running:
+            applied.append(row["snapshot_id"])
+            running = f
+        elif f not in recorded:
+            late.append(row["snapshot_id"])
+    return sorted(applied), late
+
+
 def _snapshot_ids(df: DataFrame) -> list[str]:
     """Names of the snapshots in ``df``: one row per fetch run, a short list."""
     return sorted(r["snapshot_id"] for r in df.select("snapshot_id").distinct().collect())
@@ -86,6 +100,7 @@ def refresh_incremental(
     spec: TableSpec = DEFAULT_SPEC,
     history: DataFrame | None = None,
     fault=None,
+    arrival_order: bool = False,
 ) -> RefreshResult:
     """Apply every snapshot named after the ledger mark, in one pass, and publish.
 
@@ -105,9 +120,12 @@ def refresh_incremental(
     recorded |= {f"{s}.json" for s in repaired}
     mark = max(recorded) if recorded else None
 
-    names = _snapshot_ids(snapshots)
-    pending = [s for s in names if mark is None or f"{s}.json" > mark]
-    late = [s for s in names if mark is not None and f"{s}.json" <= mark and f"{s}.json" not in recorded]
+    if arrival_order:
+        pending, late = _in_arrival_order(snapshots, mark, recorded)
+    else:
+        names = _snapshot_ids(snapshots)
+        pending = [s for s in names if mark is None or f"{s}.json" > mark]
+        late = [s for s in names if mark is not None and f"{s}.json" <= mark and f"{s}.json" not in recorded]
     result = RefreshResult(applied=[], late=late, repaired_ledger=repaired)
     if not pending:
         return result

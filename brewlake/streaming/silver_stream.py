@@ -1,9 +1,10 @@
 """Keep the silver history (and optionally gold) current as snapshots arrive.
 
-Each micro-batch is handed to the incremental refresh: snapshots named after
-the processing mark (the greatest recorded file, which includes every
-snapshot applied so far) are merged and published, the others are skipped
-as late.  The refresh publishes the applied snapshot names inside the table
+Each micro-batch is handed to the incremental refresh in arrival order: a
+snapshot is applied when its name is after the processing mark (the greatest
+recorded file) and after every snapshot applied before it, the others are
+skipped as late.  A batch may carry many snapshots; they are applied in one
+pass and one publish, with the same result as applying them one by one.  The refresh publishes the applied snapshot names inside the table
 before the ledger append and repairs the ledger on start, so a batch that is
 replayed after a crash changes nothing: each snapshot is applied once.
 """
@@ -19,7 +20,7 @@ from brewlake.streaming.sources import run_until_drained
 def _apply_batch(lake: dict, refresh_gold: bool, report: list | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        result = silver.refresh_incremental(spark, batch, lake["silver"], lake["ledger"])
+        result = silver.refresh_incremental(spark, batch, lake["silver"], lake["ledger"], arrival_order=True)
         if report is not None and result.late:
             report.extend(result.late)
         if refresh_gold and result.applied:

@@ -122,3 +122,16 @@ def test_repaired_history_has_no_integrity_problems(spark):
     fixed = hist.repair(df)
     assert hist.integrity_problems(fixed).count() == 0
     assert fixed.where(F.col("flag") == 1).groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_arrival_order_skips_snapshots_older_than_one_applied(spark):
+    s1, s2, s3 = (snapshot_name(D(2025, 2, d)) for d in (1, 2, 3))
+    p = lake(spark, [hist_row("a", start=D(2025, 1, 1))], [])
+    rows = [snap_row(s1, "a", type_="x"), snap_row(s3, "a", type_="z"), snap_row(s2, "a", type_="y")]
+    # s2 lands after s3: it is late by arrival, so only s1 and s3 apply.
+    landed = {s1: dt.datetime(2025, 2, 1, 7), s3: dt.datetime(2025, 2, 3, 7), s2: dt.datetime(2025, 2, 4, 7)}
+    df = spark.createDataFrame([(r[0], landed[r[0]], *r[2:]) for r in rows], SNAPSHOT_SCHEMA)
+    result = silver.refresh_incremental(spark, df, p["silver"], p["ledger"], arrival_order=True)
+    assert result.applied == [s1, s3] and result.late == [s2]
+    got = sorted((r["brewery_type"], r["flag"]) for r in silver.read_history(spark, p["silver"]).collect())
+    assert got == [("micro", 0), ("x", 0), ("z", 1)]
