@@ -92,6 +92,27 @@ def refresh_snapshot(
     publish_history(merged, silver_path, spec, marks=[snapshot_id])
 
 
+def refresh_from_bronze(
+    spark: SparkSession, bronze_root: str, snapshot_id: str | None, silver_path: str, spec: TableSpec = DEFAULT_SPEC
+) -> None:
+    """Merge one landed bronze snapshot into the history and publish.
+
+    A snapshot in which no record carries some record field is rejected,
+    naming the fields, before anything is written: reading it would turn the
+    missing field into NULLs and close every version.
+    """
+    from brewlake.sources import bronze
+
+    if not snapshot_id:
+        raise ValueError("a snapshot name is required")
+    missing = sorted(
+        r["field"] for r in bronze.missing_fields(spark, bronze_root).where(F.col("snapshot_id") == snapshot_id).collect()
+    )
+    if missing:
+        raise scd2.MissingColumnsError(f"snapshot {snapshot_id} lacks record field(s): {', '.join(missing)}")
+    refresh_snapshot(spark, bronze.read_bronze(spark, bronze_root), snapshot_id, silver_path, spec)
+
+
 def refresh_incremental(
     spark: SparkSession,
     snapshots: DataFrame,

@@ -135,3 +135,54 @@ def test_arrival_order_skips_snapshots_older_than_one_applied(spark):
     assert result.applied == [s1, s3] and result.late == [s2]
     got = sorted((r["brewery_type"], r["flag"]) for r in silver.read_history(spark, p["silver"]).collect())
     assert got == [("micro", 0), ("x", 0), ("z", 1)]
+
+
+def test_bronze_reads_nested_and_single_file_snapshots_and_ignores_strays(spark):
+    import json
+    import os
+
+    from brewlake.schema import RECORD_FIELDS
+
+    root = new_work_dir(spark, "test-bronze-forms") + "/bronze"
+    local = root.replace("file:", "")
+    full = {f: None for f in RECORD_FIELDS}
+    os.makedirs(f"{local}/2025/03", exist_ok=True)
+    with open(f"{local}/2025_03_01_06_00_00_breweries.json", "w") as f:
+        json.dump([dict(full, id="a"), dict(full, id="b")], f)  # single-file form, one array on one line
+    nested = f"{local}/2025/03/2025_03_02_06_00_00_breweries.json"
+    os.makedirs(nested)
+    with open(f"{nested}/part-0.txt", "w") as f:
+        f.write(json.dumps({"id": "c", "name": "only two keys"}) + "\n")
+    with open(f"{local}/notes.txt", "w") as f:
+        f.write("made-up stray file for the test\n")
+    rows = sorted((r["snapshot_id"], r["id"]) for r in bronze.read_bronze(spark, root).collect())
+    assert rows == [
+        ("2025_03_01_06_00_00_breweries", "a"),
+        ("2025_03_01_06_00_00_breweries", "b"),
+        ("2025_03_02_06_00_00_breweries", "c"),
+    ]
+    missing = {(r["snapshot_id"], r["field"]) for r in bronze.missing_fields(spark, root).collect()}
+    assert all(s == "2025_03_02_06_00_00_breweries" for s, _ in missing)
+    assert ("2025_03_02_06_00_00_breweries", "phone") in missing and len(missing) == 14
+
+
+def test_bronze_snapshot_lacking_a_field_is_rejected_and_table_kept(spark):
+    import json
+    import os
+
+    from brewlake.schema import RECORD_FIELDS
+
+    root = new_work_dir(spark, "test-bronze-reject")
+    local = root.replace("file:", "")
+    full = {f: None for f in RECORD_FIELDS}
+    good, bad = "2025_03_01_06_00_00_breweries", "2025_03_02_06_00_00_breweries"
+    os.makedirs(f"{local}/bronze", exist_ok=True)
+    with open(f"{local}/bronze/{good}.json", "w") as f:
+        json.dump([dict(full, id="a", name="x")], f)
+    no_phone = {k: v for k, v in full.items() if k != "phone"}
+    with open(f"{local}/bronze/{bad}.json", "w") as f:
+        json.dump([dict(no_phone, id="a", name="y")], f)
+    silver.refresh_from_bronze(spark, f"{root}/bronze", good, f"{root}/silver")
+    with pytest.raises(silver.scd2.MissingColumnsError, match="phone"):
+        silver.refresh_from_bronze(spark, f"{root}/bronze", bad, f"{root}/silver")
+    assert [r["name"] for r in silver.read_history(spark, f"{root}/silver").collect()] == ["x"]
