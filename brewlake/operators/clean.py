@@ -6,24 +6,22 @@ without an id.  Identical rows count once; NULL-id rows and every row of an
 id with two or more distinct rows are withheld (quarantined) instead of being
 guessed at.
 
-Scale: identical copies are folded by a hash aggregate whose partial
-(map-side) step collapses a hot listing -- one id can hold a large share of
-all rows -- before anything is shuffled.  Only distinct rows are then
-repartitioned by id, which later per-id windows reuse without another
-shuffle.  NULL-id rows never enter the id partitioning, so they cannot pile
-up in one task.
+Scale: one id can hold a large share of all rows (a listing pinned to every
+page).  Cleaning is one aggregate per (snapshot_id, id) of the least and
+greatest row; its partial step runs before the shuffle, so a hot id -- with
+identical copies or with many different rows -- reaches the shuffle as one
+row per task.  NULL-id rows never enter an id grouping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.values import blank_to_null
 from brewlake.schema import SNAPSHOT_COLUMNS
 
 COPIES = "copies"
-_DISTINCT = "_distinct_rows"
 
 
 def distinct_rows(snapshots: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
@@ -31,42 +29,57 @@ def distinct_rows(snapshots: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
     return snapshots.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def _with_conflicts(distinct: DataFrame) -> DataFrame:
-    """Non-NULL-id distinct rows, partitioned by id, with the number of
-    distinct rows their (snapshot_id, id) has."""
-    keyed = distinct.where(F.col("id").isNotNull()).repartition("id")
-    w = Window.partitionBy("snapshot_id", "id")
-    return keyed.withColumn(_DISTINCT, F.count(F.lit(1)).over(w))
+def one_row_per_key(rows: DataFrame, group, payload) -> DataFrame:
+    """Per group: the group's row when all its rows are identical, else nothing.
 
+    The least and greatest row of each group (as structs) are aggregated; they
+    are equal exactly when every row of the group is the same.  The partial
+    aggregate runs before the shuffle, so any group -- identical copies or a
+    key with many different rows -- reaches the shuffle as one row per task.
+    Returns the group columns plus the payload columns.
+    """
+    row = F.struct(*[F.col(c) for c in payload])
+    per = rows.groupBy(*group).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return per.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+        *group, *[F.col(f"_lo.{c}").alias(c) for c in payload]
+    )
+
+
+def conflicting_keys(rows: DataFrame, group, payload) -> DataFrame:
+    """Groups holding at least two different rows (same aggregate as above)."""
+    row = F.struct(*[F.col(c) for c in payload])
+    per = rows.groupBy(*group).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return per.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*group)
 
-def clean_snapshots(snapshots: DataFrame, keep_copies: bool = False) -> DataFrame:
+
+_GROUP = ["snapshot_id", "id"]
+_PAYLOAD = [c for c in SNAPSHOT_COLUMNS if c not in _GROUP]
+
+
+def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """One clean row per (snapshot_id, id), all snapshot columns.
 
     ``''`` country becomes NULL after cleaning; other text is kept as sent.
-    The result is hash-partitioned by ``id``.
     """
-    rows = _with_conflicts(distinct_rows(snapshots)).where(F.col(_DISTINCT) == 1)
-    rows = rows.withColumn("country", blank_to_null(F.col("country")))
-    cols = list(SNAPSHOT_COLUMNS) + ([COPIES] if keep_copies else [])
-    return rows.select(*cols)
+    keyed = snapshots.where(F.col("id").isNotNull())
+    rows = one_row_per_key(keyed, _GROUP, _PAYLOAD)
+    return rows.withColumn("country", blank_to_null(F.col("country"))).select(*SNAPSHOT_COLUMNS)
 
 
 def quarantined_rows(snapshots: DataFrame) -> DataFrame:
     """Distinct rows the cleaning withholds, with ``reason`` and ``copies``.
 
     ``null_id`` for a row without an id; ``conflicting_id`` for each distinct
-    row of an id that has two or more distinct rows in its snapshot.
+    row of an id that has two or more distinct rows in its snapshot.  The
+    conflicting (snapshot, id) pairs come from the aggregate above; adaptive
+    execution broadcasts them when few, or splits a skewed key otherwise.
     """
     distinct = distinct_rows(snapshots)
     null_ids = distinct.where(F.col("id").isNull()).withColumn("reason", F.lit("null_id"))
-    conflicts = (
-        _with_conflicts(distinct)
-        .where(F.col(_DISTINCT) > 1)
-        .withColumn("reason", F.lit("conflicting_id"))
-        .drop(_DISTINCT)
-    )
+    conflicts = conflicting_keys(snapshots.where(F.col("id").isNotNull()), _GROUP, _PAYLOAD)
+    conflicted = distinct.join(conflicts, _GROUP, "left_semi").withColumn("reason", F.lit("conflicting_id"))
     cols = list(SNAPSHOT_COLUMNS) + ["reason", COPIES]
-    return null_ids.select(*cols).unionByName(conflicts.select(*cols))
+    return null_ids.select(*cols).unionByName(conflicted.select(*cols))
 
 
 def key_counts(snapshots: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ Rules, for each key (``spec.keys``):
 * A snapshot dated before the start of a version it would close is an error.
 
 Any number of snapshots is applied in one pass, equal to merging them one by
-one in ascending ``snapshot_id`` order.  The pass unions the current rows of
-the history with the raw snapshot rows, folds identical copies in a hash
-aggregate (whose map-side step collapses hot keys before the shuffle),
-repartitions the distinct rows once by key and decides every version with
-windows over that key, which reuse the partitioning.  Two changes on one
-day leave a zero-length version ``[d, d)``.
+one in ascending ``snapshot_id`` order.  Snapshot rows are reduced to one
+row per (key, snapshot) by an aggregate of the least and greatest row, whose
+map-side step collapses a hot key -- identical copies or many different
+rows -- before the shuffle; conflicting keys drop out there.  The distinct
+current rows of the history join them in one repartition by key, and every
+version is decided by windows over that key, which reuse the partitioning
+and one sort.  Two changes on one day leave a zero-length version ``[d, d)``.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.naming import snapshot_date
 from brewlake.functions.values import blank_to_null
+from brewlake.operators.clean import one_row_per_key
 from brewlake.schema import DEFAULT_SPEC, TableSpec
 
 _SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
@@ -99,6 +101,13 @@ def _history_side(current: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _one_row_per_key_and_snapshot(snap_side: DataFrame, keys: list[str]) -> DataFrame:
+    """Snapshot rows with identical copies once and conflicting keys left out."""
+    group = [*keys, _SIDE, _ORD]
+    payload = [c for c in snap_side.columns if c not in group]
+    return one_row_per_key(snap_side, group, payload).select(*snap_side.columns)
+
+
 def split_history(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     """(current rows with a key, every other row).  The second passes through."""
     is_current = (F.col(spec.flag) == 1) & _keys_present(spec)
@@ -129,23 +138,13 @@ def merge(
     would close (NULL when the merge is valid).
     """
     keys = list(spec.keys)
-    parts = [_snapshot_side(snapshots, spec, effective_date)]
+    rows = _one_row_per_key_and_snapshot(_snapshot_side(snapshots, spec, effective_date), keys)
     passthrough = None
     if history is not None:
         current, passthrough = split_history(history, spec)
-        parts.insert(0, _history_side(current, spec))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-
-    # Identical rows once; the partial aggregate collapses copies map-side.
-    distinct = union.distinct().repartition(*keys)
-
-    # A key with two distinct rows in one snapshot is withheld from it.
-    per_snapshot = Window.partitionBy(*keys, _SIDE, _ORD)
-    rows = distinct.withColumn(_N, F.count(F.lit(1)).over(per_snapshot)).where(
-        (F.col(_SIDE) == HISTORY_SIDE) | (F.col(_N) == 1)
-    )
+        # Identical current rows of a key are kept once.
+        rows = _history_side(current, spec).distinct().unionByName(rows)
+    rows = rows.repartition(*keys)
 
     by_key = Window.partitionBy(*keys)
     in_order = Window.partitionBy(*keys).orderBy(_SIDE, _ORD)
@@ -240,13 +239,8 @@ def classify_changes(history: DataFrame, snapshot: DataFrame, spec: TableSpec =
     """
     keys = list(spec.keys)
     current, _ = split_history(history, spec)
-    snap = _snapshot_side(snapshot, spec, F.lit(None).cast("date"))
-    union = _history_side(current, spec).unionByName(snap)
-    distinct = union.distinct().repartition(*keys)
-    per_snapshot = Window.partitionBy(*keys, _SIDE, _ORD)
-    rows = distinct.withColumn(_N, F.count(F.lit(1)).over(per_snapshot)).where(
-        (F.col(_SIDE) == HISTORY_SIDE) | (F.col(_N) == 1)
-    )
+    snap = _one_row_per_key_and_snapshot(_snapshot_side(snapshot, spec, F.lit(None).cast("date")), keys)
+    rows = _history_side(current, spec).distinct().unionByName(snap).repartition(*keys)
     by_key = Window.partitionBy(*keys)
     rows = rows.withColumn(_VALS, _comparable(spec)).withColumn(
         "_src", F.max(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_VALS))).over(by_key)

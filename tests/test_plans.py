@@ -19,11 +19,14 @@ def test_gold_pushes_the_flag_filter_and_reads_four_columns(spark):
     assert "ReadSchema: struct<id:string,brewery_type:string,country:string,flag:int>" in text
 
 
-def test_merge_is_two_shuffles_and_no_join(spark):
+def test_merge_shuffles_each_row_twice_and_joins_nothing(spark):
     folder = data_dir("sf0.001")
     df = scd2.merge(read_input(spark, folder, "silver_history"), read_input(spark, folder, "brewery_snapshots"))
     text = plan_text(df)
-    assert text.count("Exchange hashpartitioning") == 2
+    # One aggregate per side (history dedupe; snapshot rows per key and
+    # snapshot), then one repartition by key shared by every window.
+    assert text.count("Exchange hashpartitioning") == 3
+    assert text.count("REPARTITION_BY_COL") == 1
     assert "Join" not in text
     assert "PushedFilters: [IsNotNull(flag), EqualTo(flag,1), IsNotNull(id)]" in text
 

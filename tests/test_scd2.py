@@ -255,3 +255,19 @@ def test_one_pass_merge_equals_brute_force_fold(spark, seed):
     snap_df = spark.createDataFrame([r for _, _, rows in snaps for r in rows], SNAPSHOT_SCHEMA)
     got = sorted((tuple(r) for r in scd2.merge(hist_df, snap_df).collect()), key=repr)
     assert got == sorted(expected, key=repr)
+
+
+def test_hot_ids_copies_and_many_different_rows(spark):
+    from brewlake.operators.clean import clean_snapshots, quarantined_rows
+
+    sid = snapshot_name(D(2025, 3, 1))
+    copies = [snap_row(sid, "pinned", name="Featured")] * 3000
+    different = [snap_row(sid, "placeholder", name=f"n{i}") for i in range(2000)]
+    normal = [snap_row(sid, f"k{i}") for i in range(50)]
+    df = spark.createDataFrame(copies + different + normal, SNAPSHOT_SCHEMA).repartition(16)
+    clean = {r["id"] for r in clean_snapshots(df).collect()}
+    assert "pinned" in clean and "placeholder" not in clean and len(clean) == 51
+    q = quarantined_rows(df)
+    assert q.where("id = 'placeholder'").count() == 2000 and q.where("id = 'pinned'").count() == 0
+    merged = scd2.merge(None, df)
+    assert merged.where("id = 'placeholder'").count() == 0 and merged.where("id = 'pinned'").count() == 1
