@@ -32,7 +32,7 @@ def record_rules() -> dict[str, Column]:
         "lon_range": _passes(lon.between(-180.0, 180.0)),
         "known_type": _passes(F.col("brewery_type").isin(*KNOWN_TYPES)),
         "url_scheme": _passes(url.startswith("http://") | url.startswith("https://")),
-        "phone_digits": _passes(F.col("phone").rlike("^[0-9]{10}$")),
+        "phone_digits": _passes(F.col("phone").rlike(r"\A[0-9]{10}\z")),
         "name_present": _passes(F.trim(F.col("name")) != ""),
     }
 

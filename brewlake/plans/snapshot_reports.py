@@ -19,6 +19,7 @@ from brewlake.operators.clean import COPIES, clean_snapshots, distinct_rows, key
 from brewlake.plans._sql import CLEAN_CTE, SNAPSHOT, any_distinct
 from brewlake.schema import SNAPSHOT_COLUMNS, TRACKED_FIELDS
 from brewlake.session import read_input
+from brewlake.sources.quarantine import write_quarantine
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,11 @@ CLEAN_ROWS_SQL = f"WITH {CLEAN_CTE} SELECT {SNAPSHOT} FROM clean"
 
 
 def snapshot_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per (snapshot_id, id), the form the merge accepts."""
-    return clean_snapshots(_snapshots(spark, data_dir))
+    """One clean row per (snapshot_id, id), the form the merge accepts; the
+    withheld rows go to the ``snapshot_rows`` quarantine side table."""
+    snaps = _snapshots(spark, data_dir)
+    write_quarantine(quarantined_rows(snaps), "snapshot_rows")
+    return clean_snapshots(snaps)
 
 
 QUARANTINED_ROWS_SQL = f"""
@@ -67,8 +71,9 @@ UNION ALL SELECT {SNAPSHOT}, 'conflicting_id' AS reason, copies FROM n WHERE k >
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct snapshot rows withheld from the merge, with the reason."""
-    return quarantined_rows(_snapshots(spark, data_dir))
+    """Distinct snapshot rows withheld from the merge, with the reason,
+    written as the ``snapshot_rows`` quarantine side table."""
+    return write_quarantine(quarantined_rows(_snapshots(spark, data_dir)), "snapshot_rows")
 
 
 # -- profiling ---------------------------------------------------------------------
@@ -436,12 +441,12 @@ SELECT snapshot_id, id, rules, copies FROM r WHERE len(rules) > 0
 
 
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct landed records failing at least one rule, naming every rule each fails."""
+    """Distinct landed records failing at least one rule, naming every rule each
+    fails.  The failing records, all columns, are written as the
+    ``rule_violations`` quarantine side table."""
     d = distinct_rows(_snapshots(spark, data_dir))
-    return (
-        d.select("snapshot_id", "id", failed_rules().alias("rules"), COPIES)
-        .where(F.size("rules") > 0)
-    )
+    failing = d.withColumn("rules", failed_rules()).where(F.size("rules") > 0)
+    return write_quarantine(failing, "rule_violations").select("snapshot_id", "id", "rules", COPIES)
 
 
 # -- snapshot files, naming and the processing mark ------------------------------------
