@@ -55,3 +55,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (a mark or a note), replacing it."""
+    out = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 text file written by :func:`write_text`."""
+    jvm = _jvm(spark)
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -25,6 +25,7 @@ from brewlake.sources import files
 BACKUP_SUFFIX = ".backup"
 STAGING_SUFFIX = ".staging-"
 MARK_FOLDER = "_applied"
+MARK_FILE = "snapshots.txt"
 
 
 def _new_backup_path(path: str) -> str:
@@ -92,16 +93,15 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "errorife
 
 
 def _write_mark(spark: SparkSession, folder: str, marks: list[str]) -> None:
-    rows = [(m,) for m in marks]
-    spark.createDataFrame(rows, "value string").coalesce(1).write.mode("overwrite").text(f"{folder}/{MARK_FOLDER}")
+    files.write_text(spark, f"{folder}/{MARK_FOLDER}/{MARK_FILE}", "".join(f"{m}\n" for m in marks))
 
 
 def read_mark(spark: SparkSession, path: str) -> list[str]:
     """Marks published with the table at ``path`` (empty if none)."""
-    folder = f"{path}/{MARK_FOLDER}"
-    if not files.exists(spark, folder):
+    mark = f"{path}/{MARK_FOLDER}/{MARK_FILE}"
+    if not files.exists(spark, mark):
         return []
-    return sorted(r["value"] for r in spark.read.text(folder).collect())
+    return sorted(line for line in files.read_text(spark, mark).splitlines() if line)
 
 
 def replace_table(
