@@ -35,7 +35,7 @@ from brewlake.operators.clean import one_row_per_key
 from brewlake.schema import DEFAULT_SPEC, TableSpec
 
 _SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
-_N, _VALS, _NCUR, _RN, _PREV, _OPENS = "_n", "_vals", "_ncur", "_rn", "_prev", "_opens"
+_VALS, _NCUR, _RN, _PREV, _OPENS = "_vals", "_ncur", "_rn", "_prev", "_opens"
 _FIRST_OPEN, _FIRST_ORD, _NEXT = "_first_open", "_first_ord", "_next"
 HISTORY_SIDE, SNAPSHOT_SIDE = 0, 1
 # Text of the error raised when a snapshot is dated before a version it closes.
