@@ -148,11 +148,12 @@ def merge(
 
     by_key = Window.partitionBy(*keys)
     in_order = Window.partitionBy(*keys).orderBy(_SIDE, _ORD)
+    # Ordered windows first: the per-key ones then reuse the same sort.
     rows = (
         rows.withColumn(_VALS, _comparable(spec))
-        .withColumn(_NCUR, F.sum(1 - F.col(_SIDE)).over(by_key))
         .withColumn(_RN, F.row_number().over(in_order))
         .withColumn(_PREV, F.lag(_VALS).over(in_order))
+        .withColumn(_NCUR, F.sum(1 - F.col(_SIDE)).over(by_key))
     )
     first_appearance = F.col(_RN) == F.col(_NCUR) + 1
     opens = (F.col(_SIDE) == SNAPSHOT_SIDE) & (
@@ -161,9 +162,9 @@ def merge(
     versions = rows.withColumn(_OPENS, opens).where((F.col(_SIDE) == HISTORY_SIDE) | F.col(_OPENS))
 
     versions = (
-        versions.withColumn(_FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key))
+        versions.withColumn(_NEXT, F.lead(_D).over(in_order))
+        .withColumn(_FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key))
         .withColumn(_FIRST_ORD, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_ORD))).over(by_key))
-        .withColumn(_NEXT, F.lead(_D).over(in_order))
     )
     if diagnose:
         return versions.where(_bad_close(spec)).agg(F.min(_FIRST_ORD).alias("snapshot_id"))
