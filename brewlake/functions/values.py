@@ -26,7 +26,7 @@ def same_values(a: Column, b: Column) -> Column:
 def legacy_fingerprint(fields: Sequence[str]) -> Column:
     """MD5 of the non-NULL field values joined with ``|``.
 
-    This is the fingerprint the first version of the job stored.  NULLs are
+    This is the fingerprint older histories were compared with.  NULLs are
     skipped without a separator and ``|`` is not escaped, so ``('x', NULL)``
     and ``(NULL, 'x')`` in neighbouring fields hash alike.  Doubles are written
     as Spark casts them to text (``-96.0746427``, ``1.0E7``, ``1.5E-4``).

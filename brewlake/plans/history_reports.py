@@ -222,7 +222,7 @@ def approx_version_age_quantiles(
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's row fingerprint: MD5 of the pipe-joined non-NULL record fields."""
+    """The stored histories' row fingerprint: MD5 of the pipe-joined non-NULL record fields."""
     h = _history(spark, data_dir)
     return h.select("id", "eff_start_date", "flag", legacy_fingerprint(RECORD_FIELDS).alias("hash_value"))
 
