@@ -271,3 +271,10 @@ def test_hot_ids_copies_and_many_different_rows(spark):
     assert q.where("id = 'placeholder'").count() == 2000 and q.where("id = 'pinned'").count() == 0
     merged = scd2.merge(None, df)
     assert merged.where("id = 'placeholder'").count() == 0 and merged.where("id = 'pinned'").count() == 1
+
+
+def test_effective_date_overrides_the_date_in_the_name(spark):
+    hist = spark.createDataFrame([hist_row("a", start=D(2025, 1, 1))], HISTORY_SCHEMA)
+    src = spark.createDataFrame([snap_row(snapshot_name(D(2025, 2, 1)), "a", type_="big")], SNAPSHOT_SCHEMA)
+    got = rows_of(scd2.merge(hist, src, effective_date=D(2025, 2, 10)))
+    assert got == sorted([("a", "micro", "US", D(2025, 1, 1), D(2025, 2, 10), 0), ("a", "big", "US", D(2025, 2, 10), None, 1)], key=repr)
