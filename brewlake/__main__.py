@@ -1,5 +1,6 @@
-"""Run one named job and save its result.
+"""Run the daily lake refresh, or one named job.
 
+    python -m brewlake daily --url "https://api/breweries?page={page}&per_page=200" --pages 40 --lake /lake
     python -m brewlake list
     python -m brewlake run gold_refresh --data /lake/input --out /lake/reports/gold
 """
@@ -21,7 +22,15 @@ def main(argv=None) -> None:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    daily = sub.add_parser("daily", help="fetch, land, merge and publish gold under one lake root")
+    daily.add_argument("--url", required=True, help="page URL with a {page} placeholder")
+    daily.add_argument("--pages", required=True, type=int)
+    daily.add_argument("--lake", required=True, help="lake root holding bronze/, silver/ and gold/")
+    daily.add_argument("--retry-delay", default="10", help="seconds between attempts at a failed page")
     args = parser.parse_args(argv)
+    if args.cmd == "daily":
+        run_daily_command(args)
+        return
     jobs = catalogue()
     if args.cmd == "list":
         for name, fn in sorted(jobs.items()):
@@ -31,5 +40,35 @@ def main(argv=None) -> None:
     jobs[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
 
 
+def lake_paths(root: str) -> dict:
+    root = root.rstrip("/")
+    return {
+        "bronze": f"{root}/bronze",
+        "silver": f"{root}/silver/brewery",
+        "ledger": f"{root}/silver/run_ledger",
+        "gold": f"{root}/gold/brewery",
+    }
+
+
+def run_daily_command(args) -> None:
+    """Fetch every page, land complete snapshots, apply all pending snapshots
+    to the history and publish gold; a failed layer stops the later ones."""
+    from brewlake.plans.gold import run_daily
+    from brewlake.schema import SNAPSHOT_SCHEMA
+    from brewlake.sources.rest import register
+
+    spark = SparkSession.builder.appName("brewlake-daily").getOrCreate()
+    register(spark)
+    responses = (
+        spark.read.format("rest_json")
+        .option("url", args.url)
+        .option("pages", args.pages)
+        .option("retry_delay", args.retry_delay)
+        .load()
+    )
+    gold = run_daily(spark, responses, spark.createDataFrame([], SNAPSHOT_SCHEMA), lake_paths(args.lake))
+    gold.show(truncate=False)
+
+
 if __name__ == "__main__":
     main()
