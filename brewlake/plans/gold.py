@@ -3,6 +3,8 @@ daily bronze -> silver -> gold run."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,7 @@ from brewlake.operators.marts import count_by
 from brewlake.plans import silver
 from brewlake.session import new_work_dir, read_input
 from brewlake.sources import bronze, landing
+from brewlake.sources.quarantine import write_quarantine
 from brewlake.sources.tables import read_table, replace_table
 
 GOLD_SCHEMA = T.StructType(
@@ -91,6 +94,25 @@ def land_complete_snapshots(responses: DataFrame, bronze_root: str) -> tuple[lis
     return names, incomplete
 
 
+log = logging.getLogger("brewlake")
+
+
+def _report_landing(names: list[str], failed: DataFrame) -> None:
+    """Log the landed snapshots and, per snapshot that did not land, how many
+    pages failed and the first and last of them.  The full list of failed
+    pages is written as the ``failed_pages`` side table."""
+    log.info("bronze: landed %d snapshot(s): %s", len(names), ", ".join(names) or "none")
+    saved = write_quarantine(failed, "failed_pages")
+    per_snapshot = saved.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("page").alias("first"), F.max("page").alias("last")
+    )
+    for row in per_snapshot.orderBy("snapshot_id").toLocalIterator():
+        log.warning(
+            "bronze: snapshot %s did not land: %d failed page(s), pages %d to %d",
+            row["snapshot_id"], row["pages"], row["first"], row["last"],
+        )
+
+
 def run_daily(
     spark: SparkSession,
     responses: DataFrame,
@@ -105,12 +127,14 @@ def run_daily(
     ``silver``, ``ledger`` and ``gold``.
     """
     try:
-        land_complete_snapshots(responses, lake["bronze"])
+        names, failed = land_complete_snapshots(responses, lake["bronze"])
+        _report_landing(names, failed)
     except Exception as e:
         raise LayerFailedError(f"bronze layer failed: {e}") from e
     try:
         snapshots = landed.unionByName(bronze.read_bronze(spark, lake["bronze"]))
-        silver.refresh_incremental(spark, snapshots, lake["silver"], lake["ledger"], history=history)
+        result = silver.refresh_incremental(spark, snapshots, lake["silver"], lake["ledger"], history=history)
+        log.info("silver: applied %d snapshot(s); late, not applied: %s", len(result.applied), result.late or "none")
         published = silver.read_history(spark, lake["silver"])
         hist = published if published is not None else history
     except Exception as e:
