@@ -22,6 +22,10 @@ def main(argv=None) -> None:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    run.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="job parameter, e.g. day=2024-10-31, snapshot_id=..., top=5 (repeatable)",
+    )
     daily = sub.add_parser("daily", help="fetch, land, merge and publish gold under one lake root")
     daily.add_argument("--url", required=True, help="page URL with a {page} placeholder")
     daily.add_argument("--pages", required=True, type=int)
@@ -36,8 +40,28 @@ def main(argv=None) -> None:
         for name, fn in sorted(jobs.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
+    params = parse_params(args.param)
     spark = SparkSession.builder.appName(f"brewlake-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
+    jobs[args.job](spark, args.data, **params).write.mode("errorifexists").parquet(args.out)
+
+
+def parse_params(items: list[str]) -> dict:
+    """``name=value`` pairs; whole numbers become ints, ISO dates become dates."""
+    import datetime as dt
+
+    params = {}
+    for item in items:
+        name, sep, value = item.partition("=")
+        if not sep:
+            raise SystemExit(f"parameter {item!r} is not NAME=VALUE")
+        if value.lstrip("-").isdigit():
+            params[name] = int(value)
+        else:
+            try:
+                params[name] = dt.date.fromisoformat(value)
+            except ValueError:
+                params[name] = value
+    return params
 
 
 def lake_paths(root: str) -> dict:

@@ -27,3 +27,17 @@ def test_daily_command_lands_merges_and_publishes(spark):
     assert len(ledger.read_ledger(spark, paths["ledger"]).collect()) == 1
     gold = {(r["brewery_type"], r["country"]): r["brewery_count"] for r in spark.read.parquet(paths["gold"]).collect()}
     assert gold == {("micro", "US"): 2, ("nano", "IE"): 1}
+
+
+def test_run_command_passes_parameters(spark):
+    import datetime as dt
+
+    from brewlake.__main__ import parse_params
+    from tests.support import data_dir
+
+    assert parse_params(["day=2024-10-31", "top=5", "snapshot_id=x_y"]) == {
+        "day": dt.date(2024, 10, 31), "top": 5, "snapshot_id": "x_y"
+    }
+    out = tempfile.mkdtemp(prefix="run-out-") + "/top"
+    main(["run", "top_churn_breweries", "--data", data_dir("sf0.001"), "--out", out, "--param", "top=3"])
+    assert spark.read.parquet(out).count() <= 3
