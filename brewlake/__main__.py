@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from brewlake.jobs import catalogue
+from brewlake.session import size_shuffles
 
 
 def main(argv=None) -> None:
@@ -42,6 +43,7 @@ def main(argv=None) -> None:
         return
     params = parse_params(args.param)
     spark = SparkSession.builder.appName(f"brewlake-{args.job}").getOrCreate()
+    size_shuffles(spark, [args.data])
     jobs[args.job](spark, args.data, **params).write.mode("errorifexists").parquet(args.out)
 
 
@@ -82,6 +84,7 @@ def run_daily_command(args) -> None:
     from brewlake.sources.rest import register
 
     spark = SparkSession.builder.appName("brewlake-daily").getOrCreate()
+    size_shuffles(spark, [args.lake])
     register(spark)
     responses = (
         spark.read.format("rest_json")

@@ -43,3 +43,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+# Target input bytes per initial shuffle partition; adaptive execution then
+# merges small partitions, so starting fine-grained costs little.
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+INITIAL_PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (missing paths count 0)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += int(fs.getContentSummary(path).getLength())
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths: list[str]) -> int:
+    """Start shuffles with about one partition per 128 MB of input.
+
+    Adaptive execution coalesces partitions that turn out small, so the
+    initial count only has to be large enough that no partition of a large
+    input overflows a task.  A value the session already sets is kept.
+    """
+    current = spark.conf.get(INITIAL_PARTITIONS_CONF, None)
+    if current:
+        return int(current)
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-input_bytes(spark, paths) // BYTES_PER_SHUFFLE_PARTITION))
+    spark.conf.set(INITIAL_PARTITIONS_CONF, str(wanted))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    return wanted
