@@ -320,10 +320,6 @@ def history_compaction_in_place(spark: SparkSession, data_dir: str) -> DataFrame
     return read_history(spark, path)
 
 
-def snapshot_file_names(snapshots: DataFrame) -> DataFrame:
-    return snapshots.select(file_name(F.col("snapshot_id")).alias("snapshot_file")).distinct()
-
-
 # -- reference SQL ---------------------------------------------------------------------
 
 def _merge_sql() -> str:
