@@ -36,7 +36,7 @@ from brewlake.schema import DEFAULT_SPEC, TableSpec
 
 _SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
 _VALS, _NCUR, _RN, _PREV, _OPENS = "_vals", "_ncur", "_rn", "_prev", "_opens"
-_FIRST_OPEN, _FIRST_ORD, _NEXT = "_first_open", "_first_ord", "_next"
+_FIRST_OPEN, _FIRST_ORD, _NEXT, _NEXT_ORD = "_first_open", "_first_ord", "_next", "_next_ord"
 HISTORY_SIDE, SNAPSHOT_SIDE = 0, 1
 # Text of the error raised when a snapshot is dated before a version it closes.
 MERGE_DATE_ERROR = "precedes the start of the version it would close"
@@ -118,25 +118,10 @@ def split_history(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> tuple[D
     )
 
 
-def merge(
-    history: DataFrame | None,
-    snapshots: DataFrame,
-    spec: TableSpec = DEFAULT_SPEC,
-    effective_date: dt.date | str | Column | None = None,
-    diagnose: bool = False,
-) -> DataFrame:
-    """Apply raw snapshot rows to a history; returns the whole new history.
-
-    ``snapshots`` holds ``snapshot_id``, ``landed_at`` and the record fields of
-    one or more landed snapshots, uncleaned: identical rows count once, and
-    rows without a key or of a key with two distinct rows in one snapshot are
-    left out.  Each snapshot takes effect on the date in its name unless
-    ``effective_date`` is given.  ``history=None`` is a first load.
-
-    With ``diagnose=True`` nothing is merged; the result is one row holding
-    the first ``snapshot_id`` whose date precedes the start of a version it
-    would close (NULL when the merge is valid).
-    """
+def _versions(history, snapshots, spec, effective_date):
+    """History current rows and opening snapshot rows of every key, with the
+    first opening date and snapshot of the key and the next opening after
+    each row; plus the rows that pass through untouched (or None)."""
     keys = list(spec.keys)
     rows = _one_row_per_key_and_snapshot(_snapshot_side(snapshots, spec, effective_date), keys)
     passthrough = None
@@ -163,9 +148,34 @@ def merge(
 
     versions = (
         versions.withColumn(_NEXT, F.lead(_D).over(in_order))
+        .withColumn(_NEXT_ORD, F.lead(_ORD).over(in_order))
         .withColumn(_FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key))
         .withColumn(_FIRST_ORD, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_ORD))).over(by_key))
     )
+    return versions, passthrough
+
+
+def merge(
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    spec: TableSpec = DEFAULT_SPEC,
+    effective_date: dt.date | str | Column | None = None,
+    diagnose: bool = False,
+) -> DataFrame:
+    """Apply raw snapshot rows to a history; returns the whole new history.
+
+    ``snapshots`` holds ``snapshot_id``, ``landed_at`` and the record fields of
+    one or more landed snapshots, uncleaned: identical rows count once, and
+    rows without a key or of a key with two distinct rows in one snapshot are
+    left out.  Each snapshot takes effect on the date in its name unless
+    ``effective_date`` is given.  ``history=None`` is a first load.
+
+    With ``diagnose=True`` nothing is merged; the result is one row holding
+    the first ``snapshot_id`` whose date precedes the start of a version it
+    would close (NULL when the merge is valid).
+    """
+    versions, passthrough = _versions(history, snapshots, spec, effective_date)
+    keys = list(spec.keys)
     if diagnose:
         return versions.where(_bad_close(spec)).agg(F.min(_FIRST_ORD).alias("snapshot_id"))
 
@@ -212,6 +222,37 @@ def merge(
     return merged
 
 
+def change_log(
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    spec: TableSpec = DEFAULT_SPEC,
+    effective_date: dt.date | str | Column | None = None,
+) -> DataFrame:
+    """What each applied snapshot changed: one row per version it opened or
+    closed, from the same pass as :func:`merge`.
+
+    Columns: ``snapshot_id``, the keys, ``action`` (``opened`` or
+    ``closed``), and the version's ``eff_start_date`` and ``eff_end_date``
+    after the merge.  Snapshots that change nothing leave no rows.
+    """
+    versions, _ = _versions(history, snapshots, spec, effective_date)
+    keys = list(spec.keys)
+    is_hist = F.col(_SIDE) == HISTORY_SIDE
+    opened = versions.where(~is_hist).select(
+        F.col(_ORD).alias("snapshot_id"), *keys, F.lit("opened").alias("action"),
+        F.col(_D).alias(spec.start), F.col(_NEXT).alias(spec.end),
+    )
+    closed_history = versions.where(is_hist & F.col(_FIRST_OPEN).isNotNull()).select(
+        F.col(_FIRST_ORD).alias("snapshot_id"), *keys, F.lit("closed").alias("action"),
+        F.col(spec.start), F.col(_FIRST_OPEN).alias(spec.end),
+    )
+    closed_opened = versions.where(~is_hist & F.col(_NEXT_ORD).isNotNull()).select(
+        F.col(_NEXT_ORD).alias("snapshot_id"), *keys, F.lit("closed").alias("action"),
+        F.col(_D).alias(spec.start), F.col(_NEXT).alias(spec.end),
+    )
+    return opened.unionByName(closed_history).unionByName(closed_opened)
+
+
 def _bad_close(spec: TableSpec) -> Column:
     closes = (F.col(_SIDE) == HISTORY_SIDE) & F.col(_FIRST_OPEN).isNotNull()
     return closes & (F.col(_FIRST_OPEN) < F.col(spec.start))

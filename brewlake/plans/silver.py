@@ -444,3 +444,9 @@ WHERE snapshot_id = (SELECT min(snapshot_id) FROM brewery_snapshots WHERE starts
 
 
 NEW_KEYS_SQL = _new_keys_sql()
+
+
+def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the pending snapshots changes: one row per version each
+    snapshot opens or closes (the audit trail of an incremental run)."""
+    return scd2.change_log(_history(spark, data_dir), pending_snapshots(spark, data_dir))

@@ -175,3 +175,15 @@ def test_repaired_table_history_is_clean(spark, folder):
     from brewlake.operators.history import integrity_problems
 
     assert integrity_problems(H.history_repair(spark, folder)).count() == 0
+
+
+def test_change_log_counts_match_the_merge(spark, folder):
+    log = SV.merge_change_log(spark, folder)
+    merged = SV.snapshot_replay(spark, folder)
+    hist = read_input(spark, folder, "silver_history")
+    current_keyed = hist.where("flag = 1 AND id IS NOT NULL").distinct().count()
+    untouched = hist.where("NOT (flag = 1 AND id IS NOT NULL)").count()
+    opened = log.where("action = 'opened'").count()
+    closed = log.where("action = 'closed'").count()
+    assert opened == merged.count() - current_keyed - untouched
+    assert closed == merged.where("flag = 0").count() - hist.where("flag = 0").count()

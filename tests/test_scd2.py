@@ -278,3 +278,20 @@ def test_effective_date_overrides_the_date_in_the_name(spark):
     src = spark.createDataFrame([snap_row(snapshot_name(D(2025, 2, 1)), "a", type_="big")], SNAPSHOT_SCHEMA)
     got = rows_of(scd2.merge(hist, src, effective_date=D(2025, 2, 10)))
     assert got == sorted([("a", "micro", "US", D(2025, 1, 1), D(2025, 2, 10), 0), ("a", "big", "US", D(2025, 2, 10), None, 1)], key=repr)
+
+
+def test_change_log_of_the_six_keys(spark):
+    snaps = six_key_snapshots(spark)
+    log = sorted(
+        (r["snapshot_id"][8:10], r["id"], r["action"], r["eff_start_date"].day, r["eff_end_date"].day if r["eff_end_date"] else None)
+        for r in scd2.change_log(None, snaps).collect()
+    )
+    assert log == sorted([
+        ("01", "1", "opened", 1, None), ("01", "2", "opened", 1, 2), ("01", "3", "opened", 1, 2),
+        ("01", "4", "opened", 1, None), ("01", "6", "opened", 1, 2),
+        ("02", "2", "closed", 1, 2), ("02", "2", "opened", 2, None), ("02", "3", "closed", 1, 2),
+        ("02", "3", "opened", 2, 3), ("02", "5", "opened", 2, None), ("02", "6", "closed", 1, 2),
+        ("02", "6", "opened", 2, 3),
+        ("03", "3", "closed", 2, 3), ("03", "3", "opened", 3, None), ("03", "6", "closed", 2, 3),
+        ("03", "6", "opened", 3, None),
+    ])
