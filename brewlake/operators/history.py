@@ -203,8 +203,7 @@ def repair(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
         .withColumn("_prev", F.lag("_vals").over(order))
         .where(~F.col("_vals").eqNullSafe(F.col("_prev")))
     )
-    order2 = Window.partitionBy(*keys).orderBy(F.col(spec.start), F.coalesce(F.col(spec.end), far), *[F.col(f) for f in spec.tracked])
-    nxt = F.lead(spec.start).over(order2)
+    nxt = F.lead(spec.start).over(order)
     return chained.select(
         *spec.fields,
         F.col(spec.start),
