@@ -118,7 +118,9 @@ def split_history(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> tuple[D
     )
 
 
-def _versions(history, snapshots, spec, effective_date):
+def _versions(
+    history: DataFrame | None, snapshots: DataFrame, spec: TableSpec, effective_date
+) -> tuple[DataFrame, DataFrame | None]:
     """History current rows and opening snapshot rows of every key, with the
     first opening date and snapshot of the key and the next opening after
     each row; plus the rows that pass through untouched (or None)."""
