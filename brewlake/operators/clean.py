@@ -94,3 +94,32 @@ def key_counts(snapshots: DataFrame) -> DataFrame:
 def one_snapshot(snapshots: DataFrame, snapshot_id: str) -> DataFrame:
     """Rows of one landed snapshot (the filter reaches the Parquet scan)."""
     return snapshots.where(F.col("snapshot_id") == F.lit(snapshot_id))
+
+
+def clean_and_quarantine(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) from one pass over the snapshots.
+
+    The least/greatest aggregate per (snapshot_id, id) runs once and is
+    checkpointed to the shared folder; clean rows and conflicting keys are
+    both read from it.  The conflicting keys are then a materialised table of
+    known size, so joining them back to the raw rows can broadcast them on a
+    measured bound instead of shuffling the raw rows.
+    """
+    from brewlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(snapshots.sparkSession)
+    keyed = snapshots.where(F.col("id").isNotNull())
+    row = F.struct(*[F.col(c) for c in _PAYLOAD])
+    per = keyed.groupBy(*_GROUP).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")).checkpoint()
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    clean = (
+        per.where(same)
+        .select(*_GROUP, *[F.col(f"_lo.{c}").alias(c) for c in _PAYLOAD])
+        .withColumn("country", blank_to_null(F.col("country")))
+        .select(*SNAPSHOT_COLUMNS)
+    )
+    conflicts = per.where(~same).select(*_GROUP)
+    conflicted = distinct_rows(keyed.join(conflicts, _GROUP, "left_semi")).withColumn("reason", F.lit("conflicting_id"))
+    null_ids = distinct_rows(snapshots.where(F.col("id").isNull())).withColumn("reason", F.lit("null_id"))
+    cols = list(SNAPSHOT_COLUMNS) + ["reason", COPIES]
+    return clean, null_ids.select(*cols).unionByName(conflicted.select(*cols))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from brewlake.functions.naming import file_name, snapshot_date, snapshot_time, strip_extension
 from brewlake.functions.rules import REQUIRED_FIELDS, failed_rules, is_missing, record_rules
 from brewlake.functions.values import blank_to_null, record_struct
-from brewlake.operators.clean import COPIES, clean_snapshots, distinct_rows, key_counts, quarantined_rows
+from brewlake.operators.clean import (
+    COPIES,
+    clean_and_quarantine,
+    clean_snapshots,
+    distinct_rows,
+    key_counts,
+    quarantined_rows,
+)
 from brewlake.plans._sql import CLEAN_CTE, SNAPSHOT, any_distinct
 from brewlake.schema import SNAPSHOT_COLUMNS, TRACKED_FIELDS
 from brewlake.session import read_input
@@ -57,9 +64,9 @@ CLEAN_ROWS_SQL = f"WITH {CLEAN_CTE} SELECT {SNAPSHOT} FROM clean"
 def snapshot_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per (snapshot_id, id), the form the merge accepts; the
     withheld rows go to the ``snapshot_rows`` quarantine side table."""
-    snaps = _snapshots(spark, data_dir)
-    write_quarantine(quarantined_rows(snaps), "snapshot_rows")
-    return clean_snapshots(snaps)
+    clean, quarantined = clean_and_quarantine(_snapshots(spark, data_dir))
+    write_quarantine(quarantined, "snapshot_rows")
+    return clean
 
 
 QUARANTINED_ROWS_SQL = f"""
