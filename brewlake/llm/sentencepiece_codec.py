@@ -181,8 +181,10 @@ def _piece_bytes(piece: Piece) -> bytes:
     return (" \u2047 " if piece.kind == UNKNOWN else piece.text.replace(MARKER, " ")).encode()
 
 
-#: One codec per Python worker and model, built when its first batch arrives.
-_codec = lru_cache(maxsize=1)(Codec)
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> Codec:
+    """One codec per Python worker and model, built when its first batch arrives."""
+    return Codec(model)
 
 
 def calls(texts: list[str]) -> Iterator[list[str]]:
