@@ -4,11 +4,12 @@ Links are never materialised as id pairs: a phone shared by a third of all
 listings would make that quadratic.  Each listing is instead joined to its
 link values (``p:<phone>``, ``h:<host>``), a bipartite edge list linear in
 the data, and component labels propagate over it: every value takes the
-least label of its listings, every listing the least label of its values,
-then each listing jumps to its label's own label.  The minimum propagates
-along every path, and the jump shortens chains so that few rounds are needed.
-Each round is written to the checkpoint folder to cut the lineage; the loop
-on the driver only counts changed labels.
+least label of its listings, every listing the least label of its values.
+A listing that finds a smaller label also passes it on to the listing whose
+label it held, and each listing then jumps to its label's own label.  Whole
+groups so move at once, and the rounds grow with the logarithm of the longest
+chain.  Each round is written to the checkpoint folder to cut the lineage; the
+loop on the driver only looks for a changed label and ends when there is none.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def website_host(url):
     return F.when(host == "", F.lit(None).cast("string")).otherwise(host)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node of its component.
 
     ``nodes``: one column ``id``.  ``edges``: ``id`` and ``link`` (a shared
@@ -38,27 +39,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(spark)
     edges = edges.select("id", "link").distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        per_link = edges.join(labels, "id").groupBy("link").agg(F.min("label").alias("_l"))
-        per_node = edges.join(per_link, "link").groupBy("id").agg(F.min("_l").alias("_l"))
-        stepped = labels.join(per_node, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        hop = stepped.select(F.col("id").alias("_target"), F.col("label").alias("_hop"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_target"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    while True:
+        per_link = edges.join(labels, "id").groupBy("link").agg(F.min("label").alias("found"))
+        per_node = edges.join(per_link, "link").groupBy("id").agg(F.min("found").alias("found"))
+        found = labels.join(per_node, "id", "left").select("id", "label", F.least("label", "found").alias("found")).checkpoint()
+        smaller = found.where(F.col("found") < F.col("label"))
+        if smaller.isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+        passed_on = smaller.groupBy(F.col("label").alias("id")).agg(F.min("found").alias("passed"))
+        hooked = found.join(passed_on, "id", "left").select("id", F.least("found", "passed").alias("label")).checkpoint()
+        own = hooked.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        labels = hooked.join(own, "label").select("id", F.least("label", "next").alias("label")).checkpoint()
 
 
 def duplicate_listing_clusters(current: DataFrame) -> DataFrame:
