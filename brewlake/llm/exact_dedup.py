@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from brewlake.llm.tables import saved
 from brewlake.session import new_work_dir, read_input
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep the state on disk, and let small partitions of it take only the space they need.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -37,17 +40,19 @@ def update_state(spark: SparkSession, arrivals_dir: str, checkpoint: str) -> Dat
     state = arrivals.groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
-    before = spark.conf.get(STATE_STORE_CONF, None)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         run = state.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
         run.option("checkpointLocation", checkpoint).start().awaitTermination()
         stored = spark.read.format("statestore").load(checkpoint)
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_CONF)
-        else:
-            spark.conf.set(STATE_STORE_CONF, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     keep, size = (F.col("value")[name] for name in stored.schema["value"].dataType.names)
     return stored.select(
         F.col("key")["digest"].alias("digest"),
