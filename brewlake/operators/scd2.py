@@ -34,7 +34,7 @@ from brewlake.functions.values import blank_to_null
 from brewlake.operators.clean import one_row_per_key
 from brewlake.schema import DEFAULT_SPEC, TableSpec
 
-_SIDE, _ORD, _D, _LANDED = "_side", "_ord", "_d", "_landed"
+_SIDE, _ORD, _D = "_side", "_ord", "_d"
 _VALS, _NCUR, _RN, _PREV, _OPENS = "_vals", "_ncur", "_rn", "_prev", "_opens"
 _FIRST_OPEN, _FIRST_ORD, _NEXT, _NEXT_ORD = "_first_open", "_first_ord", "_next", "_next_ord"
 HISTORY_SIDE, SNAPSHOT_SIDE = 0, 1
@@ -73,7 +73,7 @@ def _comparable(spec: TableSpec) -> Column:
 
 
 def _snapshot_side(snapshots: DataFrame, spec: TableSpec, effective_date) -> DataFrame:
-    snaps = conform(snapshots, spec, extra=("snapshot_id", "landed_at"))
+    snaps = conform(snapshots, spec, extra=("snapshot_id",))
     if effective_date is None:
         d = snapshot_date(F.col("snapshot_id"))
     else:
@@ -83,7 +83,6 @@ def _snapshot_side(snapshots: DataFrame, spec: TableSpec, effective_date) -> Dat
         F.lit(SNAPSHOT_SIDE).alias(_SIDE),
         F.col("snapshot_id").alias(_ORD),
         d.alias(_D),
-        F.col("landed_at").alias(_LANDED),
         F.lit(None).cast("date").alias(spec.start),
         F.lit(None).cast("date").alias(spec.end),
     )
@@ -95,7 +94,6 @@ def _history_side(current: DataFrame, spec: TableSpec) -> DataFrame:
         F.lit(HISTORY_SIDE).alias(_SIDE),
         F.lit("").alias(_ORD),
         F.lit(None).cast("date").alias(_D),
-        F.lit(None).cast("timestamp").alias(_LANDED),
         F.col(spec.start),
         F.col(spec.end),
     )
@@ -166,7 +164,7 @@ def merge(
 ) -> DataFrame:
     """Apply raw snapshot rows to a history; returns the whole new history.
 
-    ``snapshots`` holds ``snapshot_id``, ``landed_at`` and the record fields of
+    ``snapshots`` holds ``snapshot_id`` and the record fields of
     one or more landed snapshots, uncleaned: identical rows count once, and
     rows without a key or of a key with two distinct rows in one snapshot are
     left out.  Each snapshot takes effect on the date in its name unless

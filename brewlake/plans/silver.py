@@ -80,13 +80,16 @@ def refresh_snapshot(
 ) -> None:
     """Merge one named snapshot into the history at ``silver_path`` and publish.
 
-    No name is an error.  A snapshot lacking a record field is rejected
+    No name is an error, and so is one that no row carries: marking it as
+    applied would hide the real snapshot later.  A snapshot lacking a record field is rejected
     (naming it) before anything is written; extra fields are dropped.  A
     missing table is a first load; an unreadable one is an error.
     """
     if not snapshot_id:
         raise ValueError("a snapshot name is required")
     source = scd2.conform(one_snapshot(snapshots, snapshot_id), spec, extra=("snapshot_id", "landed_at"))
+    if source.isEmpty():
+        raise ValueError(f"no rows of snapshot {snapshot_id}")
     history = read_history(spark, silver_path)
     merged = scd2.merge(history, source, spec)
     publish_history(merged, silver_path, spec, marks=[snapshot_id])

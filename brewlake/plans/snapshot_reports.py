@@ -564,7 +564,7 @@ def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = _snapshots(spark, data_dir)
     mark = processing_mark(ledger)
     if mark is None:
-        return late_snapshots(snaps, ledger, None)
+        return spark.createDataFrame([], "snapshot_id string, landed_at timestamp, row_count bigint, mark string")
     files = ledger.select("snapshot_file").distinct()
     p = _per_snapshot(snaps.where(file_name(F.col("snapshot_id")) <= F.lit(mark)))
     return (

@@ -20,13 +20,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their staged tables and stream checkpoints below it, so every
-    executor sees them and a lost executor loses nothing.  Only when the
-    session names no such folder (a local test session) is one created.
+    executor sees them and a lost executor loses nothing.  A local session
+    that names no such folder gets a temporary one; on a cluster each machine
+    would have its own, so there the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="brewlake-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -187,3 +187,12 @@ def test_change_log_counts_match_the_merge(spark, folder):
     closed = log.where("action = 'closed'").count()
     assert opened == merged.count() - current_keyed - untouched
     assert closed == merged.where("flag = 0").count() - hist.where("flag = 0").count()
+
+
+def test_long_chains_settle(spark):
+    from brewlake.operators.clusters import connected_components
+
+    n = 1000
+    nodes = spark.range(n).select("id")
+    edges = spark.createDataFrame([(n - 1 - i - k, i) for i in range(n - 1) for k in (0, 1)], "id long, link long")
+    assert {r.label for r in connected_components(nodes, edges).collect()} == {0}

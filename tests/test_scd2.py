@@ -295,3 +295,13 @@ def test_change_log_of_the_six_keys(spark):
         ("03", "3", "closed", 2, 3), ("03", "3", "opened", 3, None), ("03", "6", "closed", 2, 3),
         ("03", "6", "opened", 3, None),
     ])
+
+
+def test_part_files_of_one_snapshot_may_land_at_different_times(spark):
+    record = {f: "x" for f in RECORD_FIELDS} | {"id": "pinned", "longitude": 1.0, "latitude": 2.0}
+    rows = [
+        record | {"snapshot_id": "2025_02_01_06_00_00_breweries", "landed_at": dt.datetime(2025, 2, 1, 6, minute)}
+        for minute in (1, 2)
+    ]
+    snapshots = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    assert [r.id for r in scd2.merge(None, snapshots).collect()] == ["pinned"]
