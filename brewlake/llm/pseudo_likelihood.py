@@ -36,7 +36,7 @@ WIDTH = 32
 
 #: Training predicts one word in so many, spread over every text.
 TRAINED_SHARE = 8
-TRAINING_BATCH = 256
+TRAINING_BATCH = 64
 LEARNING_RATE = 0.3
 #: So few that the scores stay in the processor cache.
 TOKENS_PER_STEP = 2_000
@@ -186,7 +186,7 @@ def score(docs: DataFrame, network: Network, known: dict[str, int]) -> DataFrame
                 of_text = np.repeat(np.arange(len(sizes)), sizes)
                 sums = np.bincount(of_text, log_chances(network, classes, places), len(sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(sums)],
+                    [batch.column(0).slice(at, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(sums.astype(float))],
                     names=["doc_id", "n_words", "log_likelihood"],
                 )
 
