@@ -117,11 +117,14 @@ def split_history(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> tuple[D
 
 
 def _versions(
-    history: DataFrame | None, snapshots: DataFrame, spec: TableSpec, effective_date
+    history: DataFrame | None, snapshots: DataFrame, spec: TableSpec, effective_date, check_dates: bool = True
 ) -> tuple[DataFrame, DataFrame | None]:
     """History current rows and opening snapshot rows of every key, with the
     first opening date and snapshot of the key and the next opening after
-    each row; plus the rows that pass through untouched (or None)."""
+    each row; plus the rows that pass through untouched (or None).
+
+    The date check is a filter, so it holds whatever columns are read later.
+    """
     keys = list(spec.keys)
     rows = _one_row_per_key_and_snapshot(_snapshot_side(snapshots, spec, effective_date), keys)
     passthrough = None
@@ -152,9 +155,19 @@ def _versions(
         .withColumn(_FIRST_OPEN, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_D))).over(by_key))
         .withColumn(_FIRST_ORD, F.min(F.when(F.col(_SIDE) == SNAPSHOT_SIDE, F.col(_ORD))).over(by_key))
     )
+    if check_dates:
+        versions = versions.where(F.when(_bad_close(spec), _date_error(keys)).otherwise(F.lit(True)))
     return versions, passthrough
 
 
+def _date_error(keys: list[str]) -> Column:
+    key_text = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
+    first_open = F.col(_FIRST_OPEN).cast("string")
+    return F.raise_error(
+        F.concat(F.lit("snapshot date "), first_open, F.lit(f" {MERGE_DATE_ERROR}, key "), key_text)
+    ).cast("boolean")
+
+
 def merge(
     history: DataFrame | None,
     snapshots: DataFrame,
@@ -174,28 +187,14 @@ def merge(
     the first ``snapshot_id`` whose date precedes the start of a version it
     would close (NULL when the merge is valid).
     """
-    versions, passthrough = _versions(history, snapshots, spec, effective_date)
-    keys = list(spec.keys)
+    versions, passthrough = _versions(history, snapshots, spec, effective_date, check_dates=not diagnose)
     if diagnose:
         return versions.where(_bad_close(spec)).agg(F.min(_FIRST_ORD).alias("snapshot_id"))
 
     is_hist = F.col(_SIDE) == HISTORY_SIDE
     closes = is_hist & F.col(_FIRST_OPEN).isNotNull()
-    bad_close = _bad_close(spec)
-    key_text = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
     end = (
-        F.when(
-            bad_close,
-            F.raise_error(
-                F.concat(
-                    F.lit("snapshot date "),
-                    F.col(_FIRST_OPEN).cast("string"),
-                    F.lit(f" {MERGE_DATE_ERROR}, key "),
-                    key_text,
-                )
-            ),
-        )
-        .when(closes, F.col(_FIRST_OPEN))
+        F.when(closes, F.col(_FIRST_OPEN))
         .when(is_hist, F.col(spec.end))
         .otherwise(F.col(_NEXT))
     )
@@ -206,20 +205,16 @@ def merge(
         .when(F.col(_NEXT).isNull(), F.lit(1))
         .otherwise(F.lit(0))
     )
-    # Opened versions store '' country as NULL; history rows keep what is stored.
-    fields = [
-        F.when(is_hist, F.col(f)).otherwise(blank_to_null(F.col(f))).alias(f) if f == "country" else F.col(f)
-        for f in spec.fields
-    ]
     merged = versions.select(
-        *fields,
+        *spec.fields,
         start.cast("date").alias(spec.start),
         end.cast("date").alias(spec.end),
         flag.cast("int").alias(spec.flag),
     )
     if passthrough is not None:
         merged = passthrough.unionByName(merged)
-    return merged
+    # An empty country is stored as NULL, in older rows too.
+    return merged.withColumn("country", blank_to_null(F.col("country"))) if "country" in spec.fields else merged
 
 
 def change_log(

@@ -389,7 +389,11 @@ SELECT id, change, CASE WHEN change = 'changed' THEN fields ELSE CAST([] AS VARC
 """
 
 
-MERGED_HISTORY_SQL = _merge_sql()
+# An empty country is stored as NULL, in rows of the old history too.
+MERGED_HISTORY_SQL = (
+    "SELECT " + ", ".join("NULLIF(country, '') AS country" if c == "country" else c for c in HISTORY_COLUMNS)
+    + f" FROM ({_merge_sql()}) AS merged"
+)
 REBUILT_HISTORY_SQL = _rebuild_sql()
 FIRST_LOAD_SQL = _rebuild_sql(first_only=True)
 CHANGE_CLASSES_SQL = _classification_sql()
@@ -398,11 +402,7 @@ PARTITION_ROUNDTRIP_SQL = (
     + " FROM silver_history"
 )
 DISTINCT_HISTORY_SQL = "SELECT DISTINCT * FROM silver_history"
-# A history published partitioned by country reads an empty country back as NULL.
-PUBLISHED_MERGE_SQL = (
-    "SELECT " + ", ".join("NULLIF(country, '') AS country" if c == "country" else c for c in HISTORY_COLUMNS)
-    + f" FROM ({MERGED_HISTORY_SQL}) AS merged"
-)
+PUBLISHED_MERGE_SQL = MERGED_HISTORY_SQL
 
 
 def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import importlib
 import sys
 import time
@@ -71,7 +72,7 @@ def fetch_page(url, page, snapshot_id, transport, max_attempts, delay, timeout,
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
             status, body = transport(url, timeout)
-        except OSError as e:
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as e:
             status, body = 503, f"connection error: {e}"
         rows.append((request_base + attempt, snapshot_id, page, attempt, at, status, url, body))
         if status not in TRANSIENT or attempt == max_attempts:

@@ -305,3 +305,18 @@ def test_part_files_of_one_snapshot_may_land_at_different_times(spark):
     ]
     snapshots = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
     assert [r.id for r in scd2.merge(None, snapshots).collect()] == ["pinned"]
+
+
+def test_date_error_survives_column_pruning(spark):
+    """A merge that would end a version before its start fails even if nobody reads the end date."""
+    history = spark.createDataFrame([hist_row("a", start=D(2025, 5, 1))], HISTORY_SCHEMA)
+    snapshot = spark.createDataFrame([snap_row(snapshot_name(D(2025, 3, 1)), "a", type_="new")], SNAPSHOT_SCHEMA)
+    for result in (scd2.merge(history, snapshot).groupBy("brewery_type").count(), scd2.change_log(history, snapshot)):
+        with pytest.raises(Exception, match=scd2.MERGE_DATE_ERROR):
+            result.collect()
+
+
+def test_blank_country_of_an_untouched_row_becomes_null(spark):
+    history = spark.createDataFrame([hist_row("a", country=""), hist_row("b", country="", flag=0)], HISTORY_SCHEMA)
+    snapshot = spark.createDataFrame([snap_row(snapshot_name(D(2025, 3, 1)), "c")], SNAPSHOT_SCHEMA)
+    assert {r["id"]: r["country"] for r in scd2.merge(history, snapshot).collect()} == {"a": None, "b": None, "c": "US"}
