@@ -46,6 +46,19 @@ def test_near_copies(spark):
     assert {r.doc_id: r.class_id for r in found} == label
 
 
+def test_near_copies_among_texts_with_the_same_boilerplate(spark):
+    random.seed(6)
+    boilerplate = [f"b{i}" for i in range(160)]
+    rows = []
+    for i in range(300):
+        own = [f"o{i}-{k}" for k in range(34)]
+        rows.append((2 * i, " ".join(boilerplate + own)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join(boilerplate + own[:17] + [f"x{i}-{k}" for k in range(17)])))
+    found = near_dedup.near_copies(table(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_repeated_lines(spark):
     random.seed(1)
     base = ["".join(random.choices("abc ", k=n)) for n in (20, 21, 38, 39, 40, 41, 60, 400)]
