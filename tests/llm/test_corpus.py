@@ -59,6 +59,15 @@ def test_near_copies_among_texts_with_the_same_boilerplate(spark):
     assert {r.doc_id: r.class_id for r in found} == {d: d - d % 2 for d, _ in rows}
 
 
+def test_near_copies_with_passages_repeated_unequally(spark):
+    rows = []
+    for i in range(20):
+        passage, rest = " ".join(f"p{i}-{k}" for k in range(20)), " ".join(f"r{i}-{k}" for k in range(180))
+        rows += [(2 * i, f"{passage} {passage} {rest}"), (2 * i + 1, " ".join([passage] * 100 + [rest]))]
+    found = near_dedup.near_copies(table(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_repeated_lines(spark):
     random.seed(1)
     base = ["".join(random.choices("abc ", k=n)) for n in (20, 21, 38, 39, 40, 41, 60, 400)]
