@@ -5,9 +5,10 @@ The sum of the log-probabilities over a text is its pseudo-log-likelihood:
 fluent text scores higher per word than word salad made of the same words.
 
 The network knows classes of words.  Frequent short words have a class each;
-all others share classes by their last two letters.  It is trained on the
-corpus itself: each task fits a copy to the words of its own partition, and
-the copies are averaged in a tree.
+all others share classes by their last two letters.  A word's chance is that of
+its class times its own within the class, which comes from counts of every word
+of the corpus.  The network is trained on the corpus itself: each task fits a
+copy to the words of its own partition, and the copies are averaged in a tree.
 """
 
 from __future__ import annotations
@@ -72,12 +73,23 @@ def _unpack(data: bytes) -> Network:
     return Network(*parts)
 
 
+def _word_classes(words: pa.Array, known: dict[str, int]) -> np.ndarray:
+    endings = np.asarray(pc.utf8_slice_codeunits(words, -2).to_pylist(), dtype=object)
+    own = 1 + WORD_CLASSES + (pd.util.hash_array(endings, categorize=False) % ENDING_CLASSES).astype(np.int64)
+    return np.array([known.get(w, c) for w, c in zip(words.to_pylist(), own.tolist(), strict=True)], np.int64)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(np.asarray(words.to_pylist(), dtype=object), categorize=False).view(np.int64)
+
+
 def classes_of(texts: pa.Array, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of all words with a gap of two between texts, places of the words, and words per text."""
     different, codes, sizes = split_words(texts)
-    endings = np.asarray(pc.utf8_slice_codeunits(different, -2).to_pylist(), dtype=object)
-    own = 1 + WORD_CLASSES + (pd.util.hash_array(endings, categorize=False) % ENDING_CLASSES).astype(np.int64)
-    own = np.array([known.get(w, c) for w, c in zip(different.to_pylist(), own.tolist(), strict=True)], np.int64)
+    return _laid_out(_word_classes(different, known), codes, sizes)
+
+
+def _laid_out(own: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places = np.arange(len(codes)) + 2 * (np.repeat(np.arange(len(sizes)), sizes) + 1)
     classes = np.zeros(len(codes) + 2 * len(sizes) + 2, np.int64)
     classes[places] = own[codes]
@@ -121,19 +133,22 @@ def learn(network: Network, classes: np.ndarray, places: np.ndarray) -> None:
             np.subtract.at(network.around[i], classes[chosen + distance], back * 8)
 
 
-def frequent_words(docs: DataFrame) -> dict[str, int]:
-    """Classes of the most frequent words of up to four letters, counted over all texts."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all texts, as ``n``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in steps(batch.column(0)):
                 words, codes, _ = split_words(texts)
-                short = pc.less_equal(pc.utf8_length(words), SHORT)
-                counts = pa.array(np.bincount(codes, minlength=len(words)))
-                yield pa.RecordBatch.from_arrays([words.filter(short), counts.filter(short)], names=["word", "n"])
+                yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORD_CLASSES).collect()
+    return saved(counts, "word-counts")
+
+
+def frequent_words(counts: DataFrame) -> dict[str, int]:
+    """Classes of the most frequent words of up to four letters."""
+    top = counts.where(F.length("word") <= SHORT).orderBy(F.desc("n"), "word").limit(WORD_CLASSES).collect()
     return {row.word: i + 1 for i, row in enumerate(top)}
 
 
@@ -170,32 +185,62 @@ def train(docs: DataFrame, known: dict[str, int]) -> Network:
     return _unpack(bytes(last.network)) if last else new_network()
 
 
-def score(docs: DataFrame, network: Network, known: dict[str, int]) -> DataFrame:
+def score(docs: DataFrame, network: Network, known: dict[str, int], counts: DataFrame) -> DataFrame:
     """Pseudo-log-likelihood of the whole ``text`` of each row.
 
-    Returns one row per input row: ``doc_id``, ``n_words``, ``log_likelihood``
-    (the sum over all words) and ``per_word``.  NULL and blank texts have no
-    words, a sum of 0 and a NULL ``per_word``.
+    Within its class a word that occurs n times in ``counts`` weighs n + 1, so
+    that one never seen still has a chance.  Returns one row per input row:
+    ``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and
+    ``per_word``.  NULL and blank texts have no words, a sum of 0 and a NULL
+    ``per_word``.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0)
+            columns = [pa.array(_word_hashes(words)), pa.array(_word_classes(words, known)), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "class", "n"])
+
+    words = counts.select("word", "n").mapInArrow(placed, "word bigint, class bigint, n bigint").where(F.col("class") > WORD_CLASSES)
+    words = saved(words, "words")
+    class_weights = np.ones(CLASSES)
+    for row in words.groupBy("class").agg(F.sum(F.col("n") + 1).alias("weight")).collect():
+        class_weights[row["class"]] += row.weight
+    class_weights = np.log(class_weights)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in steps(batch.column(1)):
-                classes, places, sizes = classes_of(texts, known)
+            for at, texts in steps(batch.column(2)):
+                different, codes, sizes = split_words(texts)
+                own, hashes = _word_classes(different, known), _word_hashes(different)
+                classes, places, _ = _laid_out(own, codes, sizes)
                 of_text = np.repeat(np.arange(len(sizes)), sizes)
-                sums = np.bincount(of_text, log_chances(network, classes, places), len(sizes))
+                sums = np.bincount(of_text, log_chances(network, classes, places) - class_weights[classes[places]], len(sizes))
+                shared = own[codes] > WORD_CLASSES
+                held, times = np.unique(of_text[shared] * max(len(different), 1) + codes[shared], return_counts=True)
+                text, code = np.divmod(held, max(len(different), 1))
+                ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(sizes)))).astype(np.int32)
+                entries = pa.StructArray.from_arrays([pa.array(hashes[code]), pa.array(times.astype(np.int64))], names=["word", "times"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(sums.astype(float))],
-                    names=["doc_id", "n_words", "log_likelihood"],
+                    [batch.column(i).slice(at, len(sizes)) for i in (0, 1)]
+                    + [pa.array(sizes.astype(np.int64)), pa.array(sums.astype(float)), pa.ListArray.from_arrays(ends, entries)],
+                    names=["row", "doc_id", "n_words", "sum", "words"],
                 )
 
-    found = docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, n_words bigint, log_likelihood double")
-    return found.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    schema = f"row bigint, doc_id {kind}, n_words bigint, sum double, words array<struct<word:bigint,times:bigint>>"
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = saved(rows.mapInArrow(scored, schema), "class-scores")
+    used = found.select("row", F.explode("words").alias("w")).select("row", "w.*").join(words, "word")
+    within = used.groupBy("row").agg(F.sum(F.col("times") * F.log1p("n")).alias("within"))
+    found = found.join(within, "row", "left").withColumn("log_likelihood", F.col("sum") + F.coalesce("within", F.lit(0.0)))
+    per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return found.select("doc_id", "n_words", "log_likelihood", per_word.alias("per_word"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document under a network trained on all of them, one row per document."""
     docs = read_input(spark, data_dir, "documents")
-    known = frequent_words(docs)
-    return score(docs, train(docs, known), known)
+    counts = word_counts(docs)
+    known = frequent_words(counts)
+    return score(docs, train(docs, known), known, counts)

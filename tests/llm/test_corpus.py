@@ -127,12 +127,23 @@ def test_network_beats_word_frequencies(spark):
     sentence = "the cat sat on the mat and a dog ran to the old red barn".split()
     texts = [" ".join(sentence[i % 14 :] + sentence * 8) for i in range(3000)]
     docs = table(spark, list(enumerate(texts)))
-    known = pseudo_likelihood.frequent_words(docs)
+    counts = pseudo_likelihood.word_counts(docs)
+    known = pseudo_likelihood.frequent_words(counts)
     network = pseudo_likelihood.train(docs, known)
     classes, places, _ = pseudo_likelihood.classes_of(pa.array(texts[:50]), known)
     share = np.bincount(classes[places]) / len(places)
     assert pseudo_likelihood.log_chances(network, classes, places).mean() > np.log(share[classes[places]]).mean() + 0.5
     mixed = " ".join(random.sample(texts[0].split(), len(texts[0].split())))
-    scores = {r.doc_id: r for r in pseudo_likelihood.score(table(spark, [(0, texts[0]), (1, mixed), (2, None)]), network, known).collect()}
+    scores = {r.doc_id: r for r in pseudo_likelihood.score(table(spark, [(0, texts[0]), (1, mixed), (2, None)]), network, known, counts).collect()}
     assert scores[0].per_word > scores[1].per_word
     assert (scores[2].n_words, scores[2].log_likelihood, scores[2].per_word) == (0, 0.0, None)
+
+
+def test_rare_words_score_less_than_frequent_ones_of_their_class(spark):
+    texts = ["the station opens"] * 30 + ["the caution opens"]
+    docs = table(spark, list(enumerate(texts)))
+    counts = pseudo_likelihood.word_counts(docs)
+    scored = pseudo_likelihood.score(table(spark, [(0, texts[0]), (1, texts[-1]), (2, "the zillion opens")]), pseudo_likelihood.new_network(), {}, counts)
+    score = {r.doc_id: r.log_likelihood for r in scored.collect()}
+    assert score[0] - score[1] == pytest.approx(np.log(31 / 2))
+    assert score[1] - score[2] == pytest.approx(np.log(2))
