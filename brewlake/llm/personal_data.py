@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.llm.tables import saved
 from brewlake.session import read_input
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 LABELS = len(KINDS) + 1
 
-#: Nodes that the field's weights are fitted on; the fit needs no more at any corpus size.
+#: Nodes of each label that the field's weights are fitted on; the fit needs no more at any corpus size.
 TRAINING_NODES = 20_000
 #: Characters between two nodes that still count as neighbours.
 NEAR = 20
@@ -230,18 +232,27 @@ def label_chances(field: Field, weights: Weights) -> np.ndarray:
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [t or "" for t in batch.column(0).to_pylist()]
+        texts = [t or "" for t in batch.column(1).to_pylist()]
         field = build_field(texts, [pattern_spans(t) for t in texts])
         inputs = np.hstack([field.features, _neighbour_labels(field)]).astype(np.float32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(field.label), pa.array(list(inputs), pa.list_(pa.float32()))], names=["label", "inputs"]
+            [batch.column(0).take(pa.array(field.text)), pa.array(field.start), pa.array(field.label), pa.array(list(inputs), pa.list_(pa.float32()))],
+            names=["doc_id", "start", "label", "inputs"],
         )
 
 
+def training_sample(docs: DataFrame, nodes: int) -> DataFrame:
+    """Up to ``nodes`` nodes of each label, drawn by where they stand and not by what they look like."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, start bigint, label bigint, inputs array<float>"
+    rows = saved(docs.select("doc_id", "text").mapInArrow(_training_rows, schema), "field-nodes")
+    drawn = [rows.where(F.col("label") == k).orderBy(F.xxhash64("doc_id", "start"), "inputs").limit(nodes) for k in range(LABELS)]
+    return reduce(DataFrame.unionByName, drawn).select("label", "inputs")
+
+
 def train(docs: DataFrame, nodes: int = TRAINING_NODES) -> Weights:
-    """Fit the field on ``nodes`` nodes of ``docs`` at most, labelled by the patterns."""
-    rows = docs.select("text").mapInArrow(_training_rows, "label bigint, inputs array<float>")
-    table = rows.orderBy(F.xxhash64("inputs", "label"), F.rand(0)).limit(nodes).toPandas()
+    """Fit the field on ``nodes`` nodes of each label at most, labelled by the patterns."""
+    table = training_sample(docs, nodes).toPandas()
     inputs = np.array(table["inputs"].tolist(), float).reshape(len(table), N_FEATURES + 2 * LABELS)
     return fit(inputs[:, :N_FEATURES], inputs[:, N_FEATURES:], table["label"].to_numpy(np.int64))
 
