@@ -9,7 +9,8 @@ at each position, which equal those of lines with one character more.
 Most lines have no such partner.  Before single positions, larger stretches
 are left out: half of the line, then a stretch of about the square root of its
 length.  Only lines that agree with another one outside a stretch go on to
-the positions within it, so few variants are ever written.
+the positions within it, so few variants are ever written.  Short lines have few
+variants and write them all at once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from brewlake.llm.tables import saved
 from brewlake.llm.text import let
 from brewlake.session import read_input
 
-#: Shorter lines (list marks, single words) repeat by nature and are left alone.
+#: Lines of fewer characters write all their variants at once.
 MIN_CHARS = 20
 
 
@@ -70,6 +71,13 @@ def _variants(outside: Column, inside: Column, gap: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(outside, at, F.left(inside, at), rest(at)))
 
 
+def _short_variants(line: Column) -> Column:
+    """All variants of a line of up to MIN_CHARS characters; the longest only meet shorter ones here."""
+    own = _variants(F.xxhash64(F.length(line)), line, F.lit(False))
+    longer = _variants(F.xxhash64(F.length(line) + 1), line, F.lit(True))
+    return F.when(F.length(line) < MIN_CHARS, F.concat(own, longer)).otherwise(own)
+
+
 def _shared(keys: DataFrame) -> DataFrame:
     """The rows of ``keys`` whose ``key`` belongs to two different lines or more."""
     held = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
@@ -82,24 +90,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``.  Lines are ordered by doc_id and position.
     Returns one row per line to drop: ``doc_id``, ``line`` (from 0),
     ``keep_doc_id``, ``keep_line`` and ``edits`` (0 or 1).  NULL texts have no
-    lines, and lines of under twenty characters are left alone.  Rows that
-    repeat a doc_id and its text are the same lines, not copies.
+    lines, and blank lines are left alone.  Rows that repeat a doc_id and its text
+    are the same lines, not copies.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.where(F.length("content") >= MIN_CHARS).withColumn("line_hash", F.xxhash64("content"))
-    halves = saved(lines.select("line_hash", F.explode(_half_keys(F.col("content"))).alias("key")), "line-halves")
+    lines = lines.where(F.col("content").rlike(r"\S")).withColumn("line_hash", F.xxhash64("content"))
+    long = lines.where(F.length("content") >= MIN_CHARS)
+    halves = saved(long.select("line_hash", F.explode(_half_keys(F.col("content"))).alias("key")), "line-halves")
     suspects = saved(_shared(halves).select("line_hash").distinct(), "suspect-lines")
 
     # One row per different line; the text is kept only where a partner is possible.
     place = F.struct("doc_id", "line")
     different = lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("content").alias("content"))
     different = different.join(suspects.withColumn("suspect", F.lit(True)), "line_hash", "left")
-    different = saved(different.select("line_hash", "first", F.when(F.col("suspect"), F.col("content")).alias("content")), "lines")
+    different = saved(different.select("line_hash", "first", F.when(F.col("suspect") | (F.length("content") <= MIN_CHARS), F.col("content")).alias("content")), "lines")
 
     texts = different.where(F.col("content").isNotNull())
-    stretches = texts.select("line_hash", "first", F.explode(_stretches(F.col("content"))).alias("s"))
+    stretches = texts.where(F.length("content") >= MIN_CHARS).select("line_hash", "first", F.explode(_stretches(F.col("content"))).alias("s"))
     stretches = saved(_shared(stretches.select("line_hash", "first", "s.*").withColumnRenamed("outside", "key")), "stretches")
     variants = stretches.select("line_hash", "first", F.explode(_variants(F.col("key"), F.col("inside"), F.col("gap"))).alias("key"))
+    short = texts.where(F.length("content") <= MIN_CHARS)
+    variants = variants.unionByName(short.select("line_hash", "first", F.explode(_short_variants(F.col("content"))).alias("key")))
     variants = saved(variants, "line-variants")
     # All lines of one variant are one edit apart, so the earliest stands for all earlier ones.
     earliest = variants.groupBy("key").agg(F.min("first").alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")

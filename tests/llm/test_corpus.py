@@ -70,7 +70,7 @@ def test_near_copies_with_passages_repeated_unequally(spark):
 
 def test_repeated_lines(spark):
     random.seed(1)
-    base = ["".join(random.choices("abc ", k=n)) for n in (20, 21, 38, 39, 40, 41, 60, 400)]
+    base = ["".join(random.choices("abc ", k=n)) for n in (5, 12, 18, 19, 20, 21, 38, 39, 40, 41, 60, 400)]
 
     def changed(line):
         at = random.randrange(len(line))
@@ -78,7 +78,7 @@ def test_repeated_lines(spark):
 
     rows = [(d, "\n".join(changed(x) if random.random() < 0.4 else x for x in random.choices(base, k=3))) for d in range(50)]
     rows += [(50, None), (51, ""), (52, "short\nshort")]
-    lines = [(d, i, x) for d, t in rows for i, x in enumerate((t or "").split("\n")) if len(x) >= line_dedup.MIN_CHARS]
+    lines = [(d, i, x) for d, t in rows for i, x in enumerate((t or "").split("\n")) if x.strip()]
 
     def close(a, b):
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -92,7 +92,7 @@ def test_repeated_lines(spark):
     found = line_dedup.repeated_lines(table(spark, rows)).collect()
     assert {(r.doc_id, r.line): (r.keep_doc_id, r.keep_line) for r in found} == expected
     left = line_dedup.without_repeated_lines(table(spark, rows))
-    assert left.count() == len(rows) and left.where("doc_id = 52").first().text == "short\nshort"
+    assert left.count() == len(rows) and left.where("doc_id = 52").first().text == "short"
 
 
 def test_mix_meets_its_targets(spark):
