@@ -35,8 +35,6 @@ SHORT = 4
 AROUND = (-2, -1, 1, 2)
 WIDTH = 32
 
-#: Training predicts one word in so many, spread over every text.
-TRAINED_SHARE = 8
 TRAINING_BATCH = 64
 LEARNING_RATE = 0.3
 #: So few that the scores stay in the processor cache.
@@ -160,7 +158,7 @@ def train(docs: DataFrame, known: dict[str, int]) -> Network:
         for batch in batches:
             for at, texts in steps(batch.column(0)):
                 classes, places, _ = classes_of(texts, known)
-                chosen = np.random.default_rng(at).permutation(places[at % TRAINED_SHARE :: TRAINED_SHARE])
+                chosen = np.random.default_rng(at).permutation(places)
                 learn(network, classes, chosen)
                 seen += len(chosen)
         if seen:
