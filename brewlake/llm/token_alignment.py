@@ -24,7 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +44,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: Where a text may be cut without changing its tokens: between a word and a single space before another.
 WORD_END = re.compile(r"(?<=\S)(?= \S)")
 #: Characters of different words that a worker remembers before it starts anew.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 4_000_000
+#: Words that are encoded as one text, and texts in one call, to bound the memory of the results.
+WORDS_PER_TEXT, TEXTS_PER_CALL = 200, 100
 #: A pair of ids as one number: the A id times this, plus the B id.
 PAIR = 1 << 32
 
@@ -75,43 +77,37 @@ def byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def token_ends(spans: list[tuple[int, int]], decoded: list[bytes]) -> list[int]:
-    """The byte at which each token ends, from its span in bytes and the bytes it decodes to.
+def token_ends(begin: np.ndarray, end: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, from its span and the number of bytes it decodes to.
 
     A span as long as the token's bytes is exact.  Tokens that share the bytes
     of one character have wider or empty spans; they end where their own
     bytes, laid end to end, do.
     """
-    ends, at = [], 0
-    for (begin, end), own in zip(spans, decoded, strict=True):
-        at = end if begin == at and end - begin == len(own) else at + len(own)
-        ends.append(at)
-    return ends
-
-
-class Word(NamedTuple):
-    """One aligned word: token counts, groups as text (None if the bytes differ) and linked pairs."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str | None
-    pairs: list[int]
-
-
-def align_tokens(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Word:
-    """Groups between common ends, and the pairs of tokens whose bytes overlap."""
-    pairs, groups = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a) and j < len(b):
-        pairs.append(a[i] * PAIR + b[j])
-        end_a, end_b = a_ends[i], b_ends[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-    return Word(len(a), len(b), len(groups), ";".join(groups), pairs)
+    return np.where(end - begin == own, end, np.cumsum(own))
+
+
+class Alignment(NamedTuple):
+    """Words aligned one after the other: for each its A tokens, B tokens, groups and links
+    (``sizes``) and its ``groups`` as text, None where the bytes differ; and the ``pairs`` of all."""
+
+    sizes: np.ndarray
+    groups: list[str | None]
+    pairs: np.ndarray
+
+
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
+
+
+def group_texts(ids: np.ndarray, of_b: np.ndarray, group: np.ndarray, last_of_word: np.ndarray) -> list[str]:
+    """Each word's groups as text; ``group`` numbers the groups of all words, and
+    ``last_of_word`` says which of them end a word."""
+    order = np.argsort(2 * group + of_b, kind="stable")
+    side, group = of_b[order], group[order]
+    last = np.append((side[1:] != side[:-1]) | (group[1:] != group[:-1]), True)
+    mark = np.where(last, np.where(side == 0, "|", np.where(last_of_word[group], "\n", ";")), ",")
+    return "".join(chain.from_iterable(zip(map(str, ids[order].tolist()), mark.tolist(), strict=True))).split("\n")[:-1]
 
 
 class Aligner:
@@ -125,12 +121,13 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=files.pieces)
         letters = byte_of_letter()
-        size = self.a.get_vocab_size()
-        self.a_bytes = [bytes(letters[c] for c in self.a.id_to_token(i) or "" if c in letters) for i in range(size)]
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.a_bytes = [bytes(letters[c] for c in name if c in letters) for name in names]
         pieces = parse_model(files.pieces).pieces
         self.b_bytes = [
             bytes([int(p.text[3:-1], 16)]) if p.kind == BYTE else p.text.replace(MARKER, " ").encode() for p in pieces
         ]
+        self.a_own, self.b_own = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
         split = (json.loads(files.byte_level).get("pre_tokenizer") or {}).get("use_regex", False)
         #: Words are independent unless a vocabulary joins them to what follows.
         self.by_word = split and not any(MARKER in p.text.lstrip(MARKER) for p in pieces)
@@ -139,9 +136,7 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.chars = 0
-        self.words: list[Word] = []
-        self.sizes = np.zeros((0, 4), np.int64)
-        self.pairs = np.zeros(0, np.int64)
+        self.words = Alignment(np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64))
 
     def parts(self, text: str) -> list[str]:
         """The words of a text, each with the space before it."""
@@ -153,31 +148,76 @@ class Aligner:
             self.forget()
         new = list(dict.fromkeys(w for words in texts for w in words if w not in self.known))
         if new:
-            found = self._align(new)
-            self.chars += sum(map(len, new))
-            self.known.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-            self.words += found
-            sizes = [(w.n_a, w.n_b, w.n_groups, len(w.pairs)) for w in found]
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-            self.pairs = np.concatenate([self.pairs, np.array([p for w in found for p in w.pairs], np.int64)])
+            self.learn(new)
         return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
 
-    def _align(self, words: list[str]) -> list[Word]:
-        found = []
-        # B puts the space before a word by itself.
-        of_b = self.b.encode([w[1:] for w in words], return_type="proto", num_threads=1)
-        for word, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), of_b, strict=True):
-            data = word.encode()
-            a_ids, b_ids = a.ids, [p.id for p in b.pieces]
-            a_own, b_own = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            if b"".join(a_own) != data or b"".join(b_own) != data:
-                found.append(Word(0, 0, 0, None, []))
-                continue
-            at = range(len(word) + 1) if len(data) == len(word) else [0, *accumulate(len(c.encode()) for c in word)]
-            a_ends = token_ends([(at[x], at[y]) for x, y in a.offsets], a_own)
-            b_ends = token_ends([(p.begin + (k > 0), p.end + 1) for k, p in enumerate(b.pieces)], b_own)
-            found.append(align_tokens(a_ids, a_ends, b_ids, b_ends))
-        return found
+    def learn(self, words: list[str]) -> None:
+        """Align new words.  They are encoded many at a time, laid end to end; a word that
+        begins or ends with more white space than one space is encoded alone."""
+        plain = [self.by_word and bool(w[1:2].strip() and w[-1].strip()) for w in words]
+        joined = [w for w, ok in zip(words, plain, strict=True) if ok]
+        waiting = [joined[i : i + WORDS_PER_TEXT] for i in range(0, len(joined), WORDS_PER_TEXT)]
+        waiting += [[w] for w, ok in zip(words, plain, strict=True) if not ok]
+        found = [self.words]
+        while waiting:
+            texts, waiting = waiting[-TEXTS_PER_CALL:], waiting[:-TEXTS_PER_CALL]
+            a, b, good = self._encoded(["".join(t) for t in texts])
+            right = [(t, x, y) for t, x, y, ok in zip(texts, a, b, good, strict=True) if ok]
+            wrong = [t for t, ok in zip(texts, good, strict=True) if not ok]
+            if right:
+                aligned, x, y = zip(*right, strict=True)
+                self._number(list(chain.from_iterable(aligned)))
+                found.append(self._aligned(list(chain.from_iterable(aligned)), x, y))
+            lost = [t[0] for t in wrong if len(t) == 1]
+            self._number(lost)
+            found.append(Alignment(np.zeros((len(lost), 4), np.int64), [None] * len(lost), np.zeros(0, np.int64)))
+            waiting += [[w] for t in wrong if len(t) > 1 for w in t]
+        self.words = Alignment(
+            np.concatenate([f.sizes for f in found]),
+            list(chain.from_iterable(f.groups for f in found)),
+            np.concatenate([f.pairs for f in found]),
+        )
+
+    def _number(self, words: list[str]) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.chars += sum(map(len, words))
+
+    def _encoded(self, texts: list[str]) -> tuple[list, list, list[bool]]:
+        """Ids and spans of both sides, and whether both give back each text byte for byte."""
+        a = [(e.ids, e.offsets) for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        # B puts the space before a text by itself.
+        b = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
+        b = [[(p.id, p.begin, p.end) for p in e.pieces] for e in b]
+        a_same = (b"".join(map(self.a_bytes.__getitem__, ids)) for ids, _ in a)
+        b_same = (b"".join([self.b_bytes[p[0]] for p in pieces]) for pieces in b)
+        return a, b, [x == y == t.encode() for x, y, t in zip(a_same, b_same, texts, strict=True)]
+
+    def _aligned(self, words: list[str], a: tuple, b: tuple) -> Alignment:
+        """Align ``words`` given the tokens of texts that hold them, end to end."""
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        byte_at = np.append(0, np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)))
+        word_end = byte_at[np.cumsum([len(w) for w in words])]
+        a_ids, spans = _flat([ids for ids, _ in a]), _flat(chain.from_iterable(o for _, o in a)).reshape(-1, 2)
+        pieces = _flat(chain.from_iterable(b)).reshape(-1, 3)
+        b_ids, begin, end = pieces[:, 0], pieces[:, 1] + 1, pieces[:, 2] + 1
+
+        # Spans count from the start of their text; positions below go through all texts.
+        n_a, n_b = np.array([len(ids) for ids, _ in a]), np.array([len(p) for p in b])
+        begin[np.cumsum(n_b) - n_b] = 0
+        size = np.add.reduceat(self.b_own[b_ids], np.cumsum(n_b) - n_b)
+        start = np.cumsum(size) - size
+        spans = byte_at[spans + np.repeat(np.searchsorted(byte_at, start), n_a)[:, None]]
+        a_ends = token_ends(spans[:, 0], spans[:, 1], self.a_own[a_ids])
+        b_ends = token_ends(begin + np.repeat(start, n_b), end + np.repeat(start, n_b), self.b_own[b_ids])
+
+        # Between two neighbouring ends lies one token of each side: a link.
+        ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        pairs = a_ids[np.searchsorted(a_ends, ends)] * PAIR + b_ids[np.searchsorted(b_ends, ends)]
+        sizes = [np.bincount(np.searchsorted(word_end, x), minlength=len(words)) for x in (a_ends, b_ends, common, ends)]
+        group = np.searchsorted(common, np.concatenate([a_ends, b_ends]))
+        of_b = np.repeat([0, 1], [len(a_ids), len(b_ids)])
+        groups = group_texts(np.concatenate([a_ids, b_ids]), of_b, group, np.isin(common, word_end))
+        return Alignment(np.stack(sizes, axis=1), groups, pairs)
 
 
 @lru_cache(maxsize=1)
@@ -210,18 +250,18 @@ def align(docs: DataFrame, files: Tokenizers) -> DataFrame:
                 texts = [aligner.parts(t) if t else [] for t in part.to_pylist()]
                 numbers = aligner.numbers(texts)
                 n = len(texts)
-                groups = [[aligner.words[i].groups for i in found] for found in numbers]
+                groups = [[aligner.words.groups[i] for i in found.tolist()] for found in numbers]
                 whole = np.array([None not in g for g in groups], bool)
                 numbers = [found if ok else found[:0] for found, ok in zip(numbers, whole, strict=True)]
                 doc = np.repeat(np.arange(n), [len(found) for found in numbers])
                 word = np.concatenate([np.zeros(0, np.int64), *numbers])
-                sums = [np.bincount(doc, aligner.sizes[word, k], n).astype(np.int64) for k in range(4)]
+                sums = [np.bincount(doc, aligner.words.sizes[word, k], n).astype(np.int64) for k in range(4)]
                 # All links of all words, then each different pair of a text once.
-                sizes = aligner.sizes[:, 3]
+                sizes = aligner.words.sizes[:, 3]
                 starts = np.cumsum(sizes) - sizes
                 long = sizes[word]
                 link = np.arange(long.sum()) + np.repeat(starts[word] - (np.cumsum(long) - long), long)
-                different, code = np.unique(aligner.pairs[link], return_inverse=True)
+                different, code = np.unique(aligner.words.pairs[link], return_inverse=True)
                 held, times = np.unique(np.repeat(doc, long) * max(len(different), 1) + code, return_counts=True)
                 per_doc = np.bincount(held // max(len(different), 1), minlength=n)
                 yield pa.RecordBatch.from_arrays(

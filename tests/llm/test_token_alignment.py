@@ -4,6 +4,7 @@ from bisect import bisect_right
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from brewlake.llm import token_alignment as ta
@@ -81,8 +82,9 @@ def test_equals_recount(spark, files):
 
 
 def test_parts_of_characters_end_where_their_bytes_do():
-    spans = [(0, 1), (1, 5), (1, 5), (5, 5), (5, 8)]
-    assert ta.token_ends(spans, [b" ", b"\xf0\x9f", b"\x98\x80", b"\xe1", b"\x88\xb4"]) == [1, 3, 5, 6, 8]
+    """A space, an emoji in two tokens, and a letter of three bytes in two tokens."""
+    begin, end, own = np.array([0, 1, 1, 5, 5]), np.array([1, 5, 5, 5, 8]), np.array([1, 2, 2, 1, 2])
+    assert ta.token_ends(begin, end, own).tolist() == [1, 3, 5, 6, 8]
 
 
 def test_registered_query(spark, tmp_path):
