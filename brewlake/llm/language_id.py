@@ -74,13 +74,24 @@ def _lengths(held: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(held.sum(1, dtype=np.float32), 1))
 
 
-def fit(held: np.ndarray, labels: list[str]) -> Model:
-    """Kernel ridge regression of each language against the rest."""
+def _units(runs: np.ndarray) -> np.ndarray:
+    """Rows of bits as vectors of length one."""
+    held = np.unpackbits(runs, axis=1).astype(np.float32)
+    held /= _lengths(held)[:, None]
+    return held
+
+
+def fit(runs: np.ndarray, labels: list[str]) -> Model:
+    """Kernel ridge regression of each language against the rest.
+
+    ``runs`` holds the rows of :func:`run_presence` as bits, eight to a byte.
+    """
     languages = sorted(set(labels))
     truth = np.array([[1.0 if label == language else -1.0 for language in languages] for label in labels])
     marks = np.concatenate([np.flatnonzero(truth[:, k] > 0)[:LANDMARKS] for k in range(len(languages))])
-    unit = held / _lengths(held)[:, None]
-    kernel = (unit @ unit[marks].T).astype(float)
+    landmarks = _units(runs[marks])
+    parts = range(0, len(runs), TEXTS_PER_PRODUCT)
+    kernel = np.concatenate([_units(runs[i : i + TEXTS_PER_PRODUCT]) @ landmarks.T for i in parts]).astype(float)
     size, basis = np.linalg.eigh(kernel[marks])
     kept = size > size[-1] * 1e-6
     whiten = basis[:, kept] / np.sqrt(size[kept])
@@ -88,8 +99,8 @@ def fit(held: np.ndarray, labels: list[str]) -> Model:
     middle, bias = features.mean(0), truth.mean(0)
     centred = features - middle
     found = np.linalg.solve(centred.T @ centred + RIDGE * np.eye(centred.shape[1]), centred.T @ (truth - bias))
-    weights = unit[marks].T @ (whiten @ found)
-    return Model(languages, weights.astype(np.float32), (bias - middle @ found).astype(np.float32))
+    weights = landmarks.T @ (whiten @ found).astype(np.float32)
+    return Model(languages, weights, (bias - middle @ found).astype(np.float32))
 
 
 def scores(model: Model, texts: pa.Array) -> np.ndarray:
@@ -124,7 +135,7 @@ def learn(docs: DataFrame) -> Model | None:
     if not len(sample):
         return None
     bits = np.frombuffer(b"".join(sample["runs"].to_pylist()), np.uint8).reshape(len(sample), -1)
-    return fit(np.unpackbits(bits, axis=1).astype(np.float32), sample["lang"].to_pylist())
+    return fit(bits, sample["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -31,7 +31,7 @@ def test_landmarks_give_kernel_ridge_regression():
     texts = pa.array(["the cat and dog", "the hat and bat", "le chat et chien", "le rat et veau"])
     labels = ["en", "en", "fr", "fr"]
     held = li.run_presence(texts).astype(np.float32)
-    model = li.fit(held, labels)
+    model = li.fit(np.packbits(held.astype(np.uint8), axis=1), labels)
     unit = held / np.sqrt(held.sum(1))[:, None]
     kernel = (unit @ unit.T).astype(float)
     truth = np.array([[1, -1], [1, -1], [-1, 1], [-1, 1]], float)
