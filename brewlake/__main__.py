@@ -1,6 +1,7 @@
 """Run the daily lake refresh, or one named job.
 
     python -m brewlake daily --url "https://api/breweries?page={page}&per_page=200" --pages 40 --lake /lake
+    python -m brewlake silver --lake /lake      # one layer alone; also bronze and gold
     python -m brewlake list
     python -m brewlake run gold_refresh --data /lake/input --out /lake/reports/gold
 """
@@ -27,14 +28,22 @@ def main(argv=None) -> None:
         "--param", action="append", default=[], metavar="NAME=VALUE",
         help="job parameter, e.g. day=2024-10-31, snapshot_id=..., top=5 (repeatable)",
     )
-    daily = sub.add_parser("daily", help="fetch, land, merge and publish gold under one lake root")
-    daily.add_argument("--url", required=True, help="page URL with a {page} placeholder")
-    daily.add_argument("--pages", required=True, type=int)
-    daily.add_argument("--lake", required=True, help="lake root holding bronze/, silver/ and gold/")
-    daily.add_argument("--retry-delay", default="10", help="seconds between attempts at a failed page")
+    layers = {
+        "daily": "fetch, land, merge and publish gold under one lake root",
+        "bronze": "only fetch and land a snapshot",
+        "silver": "only merge landed snapshots that are pending into the history",
+        "gold": "only recount the history",
+    }
+    for name, text in layers.items():
+        layer = sub.add_parser(name, help=text)
+        layer.add_argument("--lake", required=True, help="lake root holding bronze/, silver/ and gold/")
+        if name in ("daily", "bronze"):
+            layer.add_argument("--url", required=True, help="page URL with a {page} placeholder")
+            layer.add_argument("--pages", required=True, type=int)
+            layer.add_argument("--retry-delay", default="10", help="seconds between attempts at a failed page")
     args = parser.parse_args(argv)
-    if args.cmd == "daily":
-        run_daily_command(args)
+    if args.cmd in layers:
+        run_layer_command(args)
         return
     jobs = catalogue()
     if args.cmd == "list":
@@ -66,35 +75,22 @@ def parse_params(items: list[str]) -> dict:
     return params
 
 
-def lake_paths(root: str) -> dict:
-    root = root.rstrip("/")
-    return {
-        "bronze": f"{root}/bronze",
-        "silver": f"{root}/silver/brewery",
-        "ledger": f"{root}/silver/run_ledger",
-        "gold": f"{root}/gold/brewery",
-    }
-
-
-def run_daily_command(args) -> None:
-    """Fetch every page, land complete snapshots, apply all pending snapshots
-    to the history and publish gold; a failed layer stops the later ones."""
-    from brewlake.plans.gold import run_daily
-    from brewlake.schema import SNAPSHOT_SCHEMA
+def run_layer_command(args) -> None:
+    """Run one layer, or all three in order, on the lake; a failed layer ends the command with an error."""
+    from brewlake.plans import daily
     from brewlake.sources.rest import register
 
-    spark = SparkSession.builder.appName("brewlake-daily").getOrCreate()
+    spark = SparkSession.builder.appName(f"brewlake-{args.cmd}").getOrCreate()
     size_shuffles(spark, [args.lake])
-    register(spark)
-    responses = (
-        spark.read.format("rest_json")
-        .option("url", args.url)
-        .option("pages", args.pages)
-        .option("retry_delay", args.retry_delay)
-        .load()
-    )
-    gold = run_daily(spark, responses, spark.createDataFrame([], SNAPSHOT_SCHEMA), lake_paths(args.lake))
-    gold.show(truncate=False)
+    lake = daily.lake_paths(args.lake)
+    if args.cmd in ("daily", "bronze"):
+        register(spark)
+        reader = spark.read.format("rest_json").option("url", args.url).option("pages", args.pages)
+        daily.run_bronze(spark, reader.option("retry_delay", args.retry_delay).load(), lake)
+    if args.cmd in ("daily", "silver"):
+        daily.run_silver(spark, lake)
+    if args.cmd in ("daily", "gold"):
+        daily.run_gold(spark, lake).show(truncate=False)
 
 
 if __name__ == "__main__":

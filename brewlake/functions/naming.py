@@ -7,6 +7,8 @@ name, which adds ``.json``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,5 +60,14 @@ def format_snapshot_name(ts: Column) -> Column:
     return F.concat(F.date_format(utc_wall_clock, TIME_FORMAT), F.lit(SNAPSHOT_SUFFIX))
 
 
+def has_valid_date(name: str) -> bool:
+    """Whether the first three fields of a snapshot name are a date of the calendar."""
+    try:
+        dt.date(*map(int, name.split("_")[:3]))
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
 def is_snapshot_name(name: Column) -> Column:
     return name.rlike(SNAPSHOT_NAME_PATTERN)

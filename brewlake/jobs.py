@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from brewlake.plans import gold, history_reports, landing_reports, silver, snapshot_reports
+from brewlake.plans import daily, gold, history_reports, landing_reports, silver, snapshot_reports
 
-_MODULES = (history_reports, snapshot_reports, landing_reports, silver, gold)
+_MODULES = (history_reports, snapshot_reports, landing_reports, silver, gold, daily)
 
 
 def catalogue() -> dict:

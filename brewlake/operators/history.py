@@ -37,6 +37,18 @@ def as_of(history: DataFrame, day: dt.date | str, spec: TableSpec = DEFAULT_SPEC
     return history.where(valid_at(day, spec))
 
 
+def as_of_range(history: DataFrame, first: dt.date, last: dt.date, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every row valid at the end of each day from ``first`` to ``last``, once per day as ``as_of_date``.
+
+    Validity is clipped to the range before it is spread over days, so a
+    version makes no more rows than the range has days.
+    """
+    begin = F.greatest(F.col(spec.start), F.lit(first))
+    end = F.least(F.coalesce(F.date_sub(F.col(spec.end), 1), F.lit(last)), F.lit(last))
+    rows = history.where((F.col(spec.start) <= F.lit(last)) & (begin <= end))
+    return rows.select(F.explode(F.sequence(begin, end)).alias("as_of_date"), *history.columns)
+
+
 def diff_between(history: DataFrame, day1, day2, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys whose set of distinct records differs between the end of two days.
 

@@ -34,6 +34,7 @@ from brewlake.functions.values import blank_to_null
 from brewlake.operators.clean import one_row_per_key
 from brewlake.schema import DEFAULT_SPEC, TableSpec
 
+LANDED_AT = "landed_at"
 _SIDE, _ORD, _D = "_side", "_ord", "_d"
 _VALS, _NCUR, _RN, _PREV, _OPENS = "_vals", "_ncur", "_rn", "_prev", "_opens"
 _FIRST_OPEN, _FIRST_ORD, _NEXT, _NEXT_ORD = "_first_open", "_first_ord", "_next", "_next_ord"
@@ -73,9 +74,11 @@ def _comparable(spec: TableSpec) -> Column:
 
 
 def _snapshot_side(snapshots: DataFrame, spec: TableSpec, effective_date) -> DataFrame:
-    snaps = conform(snapshots, spec, extra=("snapshot_id",))
+    landed = [c for c in (LANDED_AT,) if c in snapshots.columns]
+    snaps = conform(snapshots, spec, extra=("snapshot_id", *landed))
     if effective_date is None:
-        d = snapshot_date(F.col("snapshot_id"))
+        name = F.col("snapshot_id")
+        d = F.coalesce(snapshot_date(name), F.raise_error(F.concat(F.lit("no valid date in snapshot name "), name)).cast("date"))
     else:
         d = F.lit(effective_date).cast("date") if not isinstance(effective_date, Column) else effective_date
     return snaps.where(_keys_present(spec)).select(
@@ -85,6 +88,7 @@ def _snapshot_side(snapshots: DataFrame, spec: TableSpec, effective_date) -> Dat
         d.alias(_D),
         F.lit(None).cast("date").alias(spec.start),
         F.lit(None).cast("date").alias(spec.end),
+        *landed,
     )
 
 
@@ -103,7 +107,7 @@ def _one_row_per_key_and_snapshot(snap_side: DataFrame, keys: list[str]) -> Data
     """Snapshot rows with identical copies once and conflicting keys left out."""
     group = [*keys, _SIDE, _ORD]
     payload = [c for c in snap_side.columns if c not in group]
-    return one_row_per_key(snap_side, group, payload).select(*snap_side.columns)
+    return one_row_per_key(snap_side, group, payload).select(*snap_side.columns).drop(LANDED_AT)
 
 
 def split_history(history: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
@@ -180,7 +184,7 @@ def merge(
     ``snapshots`` holds ``snapshot_id`` and the record fields of
     one or more landed snapshots, uncleaned: identical rows count once, and
     rows without a key or of a key with two distinct rows in one snapshot are
-    left out.  Each snapshot takes effect on the date in its name unless
+    left out.  Rows that carry ``landed_at`` must agree in that as well.  Each snapshot takes effect on the date in its name unless
     ``effective_date`` is given.  ``history=None`` is a first load.
 
     With ``diagnose=True`` nothing is merged; the result is one row holding

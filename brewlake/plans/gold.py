@@ -1,10 +1,7 @@
-"""Gold jobs: counts of current breweries per type and country, and the
-daily bronze -> silver -> gold run."""
+"""Gold jobs: counts of current breweries per type and country."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,8 +10,6 @@ from brewlake.operators.history import current
 from brewlake.operators.marts import count_by
 from brewlake.plans import silver
 from brewlake.session import new_work_dir, read_input
-from brewlake.sources import bronze, landing
-from brewlake.sources.quarantine import write_quarantine
 from brewlake.sources.tables import read_table, replace_table
 
 GOLD_SCHEMA = T.StructType(
@@ -78,91 +73,6 @@ def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_changes(before, after)
 
 
-class LayerFailedError(RuntimeError):
-    """A layer of the daily run failed; later layers did not run."""
-
-
-def land_complete_snapshots(responses: DataFrame, bronze_root: str) -> tuple[list[str], DataFrame]:
-    """Land every snapshot whose pages all arrived; return the names landed and
-    the failed pages of the snapshots that did not land."""
-    status = landing.snapshot_status(responses)
-    complete = status.where(F.col("complete")).select("snapshot_id")
-    elements = landing.exploded_elements(landing.used_responses(responses)).join(complete, "snapshot_id", "left_semi")
-    raw = elements.select("snapshot_id", F.to_json(F.col("_e")).alias("record"))
-    names = bronze.land(raw, bronze_root) if complete.limit(1).count() else []
-    incomplete = landing.failed_pages(responses)
-    return names, incomplete
-
-
-log = logging.getLogger("brewlake")
-
-
-def _report_landing(names: list[str], failed: DataFrame) -> None:
-    """Log the landed snapshots and, per snapshot that did not land, how many
-    pages failed and the first and last of them.  The full list of failed
-    pages is written as the ``failed_pages`` side table."""
-    log.info("bronze: landed %d snapshot(s): %s", len(names), ", ".join(names) or "none")
-    saved = write_quarantine(failed, "failed_pages")
-    per_snapshot = saved.groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("page").alias("first"), F.max("page").alias("last")
-    )
-    for row in per_snapshot.orderBy("snapshot_id").toLocalIterator():
-        log.warning(
-            "bronze: snapshot %s did not land: %d failed page(s), pages %d to %d",
-            row["snapshot_id"], row["pages"], row["first"], row["last"],
-        )
-
-
-def run_daily(
-    spark: SparkSession,
-    responses: DataFrame,
-    landed: DataFrame,
-    lake: dict,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """Bronze, silver, gold in order; a failed layer stops the later ones.
-
-    ``responses``: API responses to land.  ``landed``: snapshots landed
-    earlier (same columns as bronze rows).  ``lake``: paths of ``bronze``,
-    ``silver``, ``ledger`` and ``gold``.
-    """
-    try:
-        names, failed = land_complete_snapshots(responses, lake["bronze"])
-        _report_landing(names, failed)
-    except Exception as e:
-        raise LayerFailedError(f"bronze layer failed: {e}") from e
-    try:
-        snapshots = landed.unionByName(bronze.read_bronze(spark, lake["bronze"]))
-        result = silver.refresh_incremental(spark, snapshots, lake["silver"], lake["ledger"], history=history)
-        log.info("silver: applied %d snapshot(s); late, not applied: %s", len(result.applied), result.late or "none")
-        published = silver.read_history(spark, lake["silver"])
-        hist = published if published is not None else history
-    except Exception as e:
-        raise LayerFailedError(f"silver layer failed: {e}") from e
-    try:
-        refresh_gold(hist, lake["gold"])
-    except Exception as e:
-        raise LayerFailedError(f"gold layer failed: {e}") from e
-    return read_gold(spark, lake["gold"])
-
-
-def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run over the input tables: land fetched snapshots, merge all
-    pending snapshots into the stored history, publish gold."""
-    root = new_work_dir(spark, "medallion")
-    lake = {"bronze": f"{root}/bronze", "silver": f"{root}/silver/brewery",
-            "ledger": f"{root}/silver/run_ledger", "gold": f"{root}/gold/brewery"}
-    ledger = read_input(spark, data_dir, "run_ledger")
-    ledger.select("processed_at", "snapshot_file").write.parquet(lake["ledger"])
-    return run_daily(
-        spark,
-        read_input(spark, data_dir, "landing_pages"),
-        read_input(spark, data_dir, "brewery_snapshots"),
-        lake,
-        history=read_input(spark, data_dir, "silver_history"),
-    )
-
-
 def gold_after_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold counts once every pending snapshot is merged, computed without
     publishing anything: the history plus the snapshots after the ledger mark

@@ -12,8 +12,8 @@ from brewlake.functions.values import blank_to_null, legacy_fingerprint, strict_
 from brewlake.operators import history as hist
 from brewlake.operators.clusters import duplicate_listing_clusters
 from brewlake.operators.marts import count_by, daily_counts
-from brewlake.plans._sql import FIELDS, HISTORY, any_distinct
-from brewlake.schema import HISTORY_COLUMNS, RECORD_FIELDS
+from brewlake.plans._sql import FIELDS, HISTORY, any_distinct, prefixed
+from brewlake.schema import HISTORY_COLUMNS, RECORD_FIELDS, START
 from brewlake.session import read_input
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -79,6 +79,23 @@ def gold_daily_series(
     return daily_counts(_history(spark, data_dir), first_day, last_day)
 
 
+STATE_PER_DAY_SQL = f"""
+SELECT d.as_of_date, {prefixed("h")}, h.eff_start_date
+FROM (SELECT CAST(range AS DATE) AS as_of_date
+      FROM range(DATE '{SERIES_FIRST_DAY}', DATE '{SERIES_LAST_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+JOIN silver_history AS h
+  ON h.eff_start_date <= d.as_of_date AND (h.eff_end_date IS NULL OR d.as_of_date < h.eff_end_date)
+"""
+
+
+def history_as_of_range(
+    spark: SparkSession, data_dir: str, first_day: dt.date = SERIES_FIRST_DAY, last_day: dt.date = SERIES_LAST_DAY
+) -> DataFrame:
+    """The breweries as they stood at the end of every day of the range, row by row."""
+    rows = hist.as_of_range(_history(spark, data_dir), first_day, last_day)
+    return rows.select("as_of_date", *RECORD_FIELDS, START)
+
+
 def _records_at(day: dt.date) -> str:
     return f"SELECT DISTINCT {FIELDS} FROM silver_history WHERE id IS NOT NULL AND {_valid_sql(day)}"
 

@@ -11,18 +11,22 @@ snapshot is applied twice and none is lost.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import logging
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.functions.naming import file_name
+from brewlake.functions.naming import file_name, has_valid_date
 from brewlake.operators import scd2
 from brewlake.operators.clean import one_snapshot
-from brewlake.schema import DEFAULT_SPEC, HISTORY_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, SNAPSHOT_COLUMNS, TableSpec
+from brewlake.schema import DEFAULT_SPEC, HISTORY_COLUMNS, KEY, LEDGER_SCHEMA, SNAPSHOT_COLUMNS, TableSpec
 from brewlake.session import new_work_dir, read_input
 from brewlake.sources import ledger as ledger_table
-from brewlake.sources.tables import read_mark, read_table, replace_table, write_table
+from brewlake.sources.tables import read_description, read_mark, read_table, replace_table, write_table
+
+log = logging.getLogger("brewlake")
 
 # Snapshot-name prefix of the first snapshot merged by default (February 2025).
 DEFAULT_MERGE_PREFIX = "2025_02"
@@ -31,8 +35,8 @@ DEFAULT_MERGE_PREFIX = "2025_02"
 class SnapshotFailedError(RuntimeError):
     """A snapshot could not be applied; the ones before it were published."""
 
-    def __init__(self, snapshot_id: str, applied: list[str]):
-        super().__init__(f"snapshot {snapshot_id} could not be merged; applied before it: {len(applied)}")
+    def __init__(self, snapshot_id: str, applied: list[str], reason: str = "it precedes a version it would close"):
+        super().__init__(f"snapshot {snapshot_id} could not be merged: {reason}; applied before it: {len(applied)}")
         self.snapshot_id = snapshot_id
         self.applied = applied
 
@@ -63,12 +67,45 @@ def _snapshot_ids(df: DataFrame) -> list[str]:
     return sorted(r["snapshot_id"] for r in df.select("snapshot_id").distinct().collect())
 
 
-def publish_history(history: DataFrame, path: str, spec: TableSpec = DEFAULT_SPEC, marks=None, fault=None) -> None:
-    replace_table(history.select(*spec.columns), path, spec.partition_by, marks=marks, fault=fault)
+def _description(spark: SparkSession, path: str) -> dict:
+    text = read_description(spark, path)
+    return json.loads(text) if text else {}
+
+
+def spec_of(spark: SparkSession, path: str, spec: TableSpec | None = None) -> TableSpec:
+    """How the history at ``path`` is keyed, tracked and named.
+
+    A published history carries its own description, so later runs need not
+    repeat it; asking for another one is an error.  Without either, the
+    default applies.
+    """
+    stored = _description(spark, path).get("spec")
+    if stored is None:
+        return spec or DEFAULT_SPEC
+    stored = TableSpec(**{name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()})
+    if spec is not None and spec != stored:
+        raise ValueError(f"the history at {path} is kept as {stored}, not as {spec}")
+    return stored
+
+
+def withdrawn_snapshots(spark: SparkSession, path: str) -> list[str]:
+    """Snapshots taken back out of the history at ``path``."""
+    return _description(spark, path).get("withdrawn", [])
+
+
+def publish_history(
+    history: DataFrame, path: str, spec: TableSpec = DEFAULT_SPEC, marks=None, fault=None, withdrawn: list[str] | None = None
+) -> None:
+    """Replace the history at ``path``, with its description and the snapshots just applied."""
+    if withdrawn is None:
+        withdrawn = withdrawn_snapshots(history.sparkSession, path)
+    description = json.dumps({"spec": asdict(spec), "withdrawn": withdrawn})
+    replace_table(history.select(*spec.columns), path, spec.partition_by, marks=marks, fault=fault, description=description)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_table(spark, path, HISTORY_SCHEMA)
+    """The history at ``path`` under its own column names, or None before the first load."""
+    return read_table(spark, path, spec_of(spark, path).schema)
 
 
 def refresh_snapshot(
@@ -76,7 +113,7 @@ def refresh_snapshot(
     snapshots: DataFrame,
     snapshot_id: str | None,
     silver_path: str,
-    spec: TableSpec = DEFAULT_SPEC,
+    spec: TableSpec | None = None,
 ) -> None:
     """Merge one named snapshot into the history at ``silver_path`` and publish.
 
@@ -87,7 +124,9 @@ def refresh_snapshot(
     """
     if not snapshot_id:
         raise ValueError("a snapshot name is required")
-    source = scd2.conform(one_snapshot(snapshots, snapshot_id), spec, extra=("snapshot_id", "landed_at"))
+    spec = spec_of(spark, silver_path, spec)
+    source = one_snapshot(snapshots, snapshot_id)
+    scd2.conform(source, spec)
     if source.isEmpty():
         raise ValueError(f"no rows of snapshot {snapshot_id}")
     history = read_history(spark, silver_path)
@@ -96,7 +135,7 @@ def refresh_snapshot(
 
 
 def refresh_from_bronze(
-    spark: SparkSession, bronze_root: str, snapshot_id: str | None, silver_path: str, spec: TableSpec = DEFAULT_SPEC
+    spark: SparkSession, bronze_root: str, snapshot_id: str | None, silver_path: str, spec: TableSpec | None = None
 ) -> None:
     """Merge one landed bronze snapshot into the history and publish.
 
@@ -108,12 +147,11 @@ def refresh_from_bronze(
 
     if not snapshot_id:
         raise ValueError("a snapshot name is required")
-    missing = sorted(
-        r["field"] for r in bronze.missing_fields(spark, bronze_root).where(F.col("snapshot_id") == snapshot_id).collect()
-    )
+    fields = spec_of(spark, silver_path, spec).fields
+    missing = [f for e in bronze.catalogue(spark, bronze_root) if e["snapshot_id"] == snapshot_id for f in bronze.lacking(e, fields)]
     if missing:
         raise scd2.MissingColumnsError(f"snapshot {snapshot_id} lacks record field(s): {', '.join(missing)}")
-    refresh_snapshot(spark, bronze.read_bronze(spark, bronze_root), snapshot_id, silver_path, spec)
+    refresh_snapshot(spark, bronze.read_bronze(spark, bronze_root, [snapshot_id]), snapshot_id, silver_path, spec)
 
 
 def refresh_incremental(
@@ -121,10 +159,12 @@ def refresh_incremental(
     snapshots: DataFrame,
     silver_path: str,
     ledger_path: str,
-    spec: TableSpec = DEFAULT_SPEC,
+    spec: TableSpec | None = None,
     history: DataFrame | None = None,
     fault=None,
     arrival_order: bool = False,
+    names: list[str] | None = None,
+    unfit: dict[str, str] | None = None,
 ) -> RefreshResult:
     """Apply every snapshot named after the ledger mark, in one pass, and publish.
 
@@ -132,9 +172,13 @@ def refresh_incremental(
     Snapshots named at or before the mark that the ledger never recorded are
     skipped and reported in ``late``.  If a snapshot cannot be merged, those
     before it are published and recorded, then :class:`SnapshotFailedError`
-    names it.  ``fault(step)`` lets tests stop the run at ``staged``,
-    ``backed_up`` and ``published``.
+    names it.  That holds for a name without a valid date too, and for those in
+    ``unfit``, which gives the reason for each.  ``names`` are all landed
+    snapshots, where they are known without reading ``snapshots``.
+    ``fault(step)`` lets tests stop the run at ``staged``, ``backed_up`` and
+    ``published``.
     """
+    spec = spec_of(spark, silver_path, spec)
     ledger = ledger_table.read_ledger(spark, ledger_path)
     recorded = ledger_table.recorded_files(ledger)
     # A publish whose ledger append never happened: record it now.
@@ -147,11 +191,19 @@ def refresh_incremental(
     if arrival_order:
         pending, late = _in_arrival_order(snapshots, mark, recorded)
     else:
-        names = _snapshot_ids(snapshots)
+        names = _snapshot_ids(snapshots) if names is None else sorted(names)
         pending = [s for s in names if mark is None or f"{s}.json" > mark]
         late = [s for s in names if mark is not None and f"{s}.json" <= mark and f"{s}.json" not in recorded]
+    if late:
+        log.warning("silver: late, not applied: %s", ", ".join(late))
     result = RefreshResult(applied=[], late=late, repaired_ledger=repaired)
+    reasons = {s: "its name has no valid date" for s in pending if not has_valid_date(s)} | (unfit or {})
+    stop = min((s for s in pending if s in reasons), default=None)
+    if stop is not None:
+        pending = [s for s in pending if s < stop]
     if not pending:
+        if stop is not None:
+            raise SnapshotFailedError(stop, [], reasons[stop])
         return result
 
     start = history if history is not None else read_history(spark, silver_path)
@@ -174,6 +226,8 @@ def refresh_incremental(
         raise SnapshotFailedError(bad, before) from error
     _record(spark, pending, ledger_path, fault)
     result.applied = pending
+    if stop is not None:
+        raise SnapshotFailedError(stop, pending, reasons[stop])
     return result
 
 
@@ -183,10 +237,75 @@ def _record(spark, names, ledger_path, fault) -> None:
     ledger_table.append_entries(spark, ledger_path, names)
 
 
-def rebuild(spark: SparkSession, snapshots: DataFrame, silver_path: str, spec: TableSpec = DEFAULT_SPEC) -> None:
+def rebuild(spark: SparkSession, snapshots: DataFrame, silver_path: str, spec: TableSpec | None = None) -> None:
     """Rebuild the history from every landed snapshot, late ones included."""
+    spec = spec_of(spark, silver_path, spec)
     names = _snapshot_ids(snapshots)
-    publish_history(scd2.merge(None, snapshots, spec), silver_path, spec, marks=names)
+    publish_history(scd2.merge(None, snapshots, spec), silver_path, spec, marks=names, withdrawn=[])
+
+
+def _replay_keys(
+    history: DataFrame, base: DataFrame | None, snapshots: DataFrame, applied: list[str], changed: list[str], spec: TableSpec
+) -> DataFrame:
+    """``history`` with every key that the ``changed`` snapshots mention built anew.
+
+    Those keys start from ``base`` and see the ``applied`` snapshots; all other
+    rows stay as they are.
+    """
+    keys = list(spec.keys)
+    touched = snapshots.where(F.col("snapshot_id").isin(changed)).select(*keys).distinct()
+    replayed = scd2.merge(
+        None if base is None else base.join(touched, keys, "left_semi"),
+        snapshots.where(F.col("snapshot_id").isin(applied)).join(touched, keys, "left_semi"),
+        spec,
+    )
+    return history.join(touched, keys, "left_anti").select(*spec.columns).unionByName(replayed.select(*spec.columns))
+
+
+def withdraw(
+    spark: SparkSession, snapshots: DataFrame, snapshot_id: str, silver_path: str, ledger_path: str, base: DataFrame | None = None
+) -> None:
+    """Take an applied snapshot back out of the history, as if it had never been merged.
+
+    ``snapshots`` holds every landed snapshot and ``base`` the history before
+    the first of them, if there was one.  Only keys that the snapshot mentions
+    are merged again, without it.  The ledger keeps the snapshot, so later runs
+    do not apply it again; withdrawing it twice changes nothing.  A name that
+    was never applied is an error.
+    """
+    spec = spec_of(spark, silver_path)
+    recorded = ledger_table.recorded_files(ledger_table.read_ledger(spark, ledger_path))
+    applied = [s for s in _snapshot_ids(snapshots) if f"{s}.json" in recorded]
+    if snapshot_id not in applied:
+        raise ValueError(f"snapshot {snapshot_id} was never applied")
+    withdrawn = withdrawn_snapshots(spark, silver_path)
+    if snapshot_id in withdrawn:
+        return
+    withdrawn = sorted([*withdrawn, snapshot_id])
+    left = [s for s in applied if s not in withdrawn]
+    history = _replay_keys(read_history(spark, silver_path), base, snapshots, left, [snapshot_id], spec)
+    publish_history(history, silver_path, spec, marks=read_mark(spark, silver_path), withdrawn=withdrawn)
+
+
+def backfill(
+    spark: SparkSession, snapshots: DataFrame, late: list[str], silver_path: str, ledger_path: str, base: DataFrame | None = None
+) -> list[str]:
+    """Put late snapshots into their place in the history, as if they had arrived in time.
+
+    ``snapshots`` and ``base`` are as for :func:`withdraw`.  Snapshots that the
+    ledger has already are left alone.  Returns the names put in place.
+    """
+    spec = spec_of(spark, silver_path)
+    recorded = ledger_table.recorded_files(ledger_table.read_ledger(spark, ledger_path))
+    names = _snapshot_ids(snapshots)
+    new = [s for s in names if s in late and f"{s}.json" not in recorded]
+    if new:
+        withdrawn = withdrawn_snapshots(spark, silver_path)
+        applied = [s for s in names if s in new or (f"{s}.json" in recorded and s not in withdrawn)]
+        history = _replay_keys(read_history(spark, silver_path), base, snapshots, applied, new, spec)
+        publish_history(history, silver_path, spec, marks=sorted({*read_mark(spark, silver_path), *new}))
+        ledger_table.append_entries(spark, ledger_path, new)
+    return new
 
 
 # -- named jobs over the input tables -------------------------------------------------
@@ -258,6 +377,79 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return out if out is not None else _history(spark, data_dir).select(*HISTORY_COLUMNS)
 
 
+def snapshot_withdrawal(spark: SparkSession, data_dir: str, snapshot_id: str | None = None) -> DataFrame:
+    """The published history after one applied snapshot is taken back (default: the first of March 2025)."""
+    snaps, history = _snapshots(spark, data_dir), _history(spark, data_dir)
+    lake = _seed_lake(spark, data_dir, "snapshot-withdrawal", history=False)
+    refresh_incremental(spark, snaps, lake["silver"], lake["ledger"], history=history)
+    withdraw(spark, snaps, snapshot_id or first_snapshot(snaps, "2025_03"), lake["silver"], lake["ledger"], base=history)
+    return read_history(spark, lake["silver"])
+
+
+def late_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after snapshots that a refresh in arrival order skipped are put in their place."""
+    snaps, history = _snapshots(spark, data_dir), _history(spark, data_dir)
+    lake = _seed_lake(spark, data_dir, "late-backfill", history=False)
+    mark = ledger_table.last_file(ledger_table.read_ledger(spark, lake["ledger"]))
+    result = refresh_incremental(spark, snaps, lake["silver"], lake["ledger"], history=history, arrival_order=True)
+    late = [s for s in result.late if mark is None or f"{s}.json" > mark]
+    log.warning("silver: late and before the mark, stay out: %s", ", ".join(s for s in result.late if s not in late) or "none")
+    backfill(spark, snaps, late, lake["silver"], lake["ledger"], base=history)
+    return read_history(spark, lake["silver"])
+
+
+# Fields of a brewery that tell how to reach it.
+CONTACT_FIELDS = ("name", "phone", "website_url")
+
+
+def contact_history(
+    spark: SparkSession,
+    data_dir: str,
+    keys: tuple[str, ...] = (KEY,),
+    tracked: tuple[str, ...] = CONTACT_FIELDS,
+    names: tuple[str, str, str] = ("valid_from", "valid_to", "is_current"),
+) -> DataFrame:
+    """A history of the chosen fields under the chosen column names, built from every snapshot.
+
+    It is published in two runs; the second takes keys, fields and names from the table itself.
+    """
+    spec = TableSpec(keys=keys, fields=keys + tracked, start=names[0], end=names[1], flag=names[2], partition_by=())
+    snaps = _snapshots(spark, data_dir)
+    scd2.conform(snaps, spec)
+    chosen = snaps.select("snapshot_id", *spec.fields)
+    root = new_work_dir(spark, "contact-history")
+    first = first_snapshot(snaps)
+    refresh_incremental(spark, one_snapshot(chosen, first), f"{root}/contacts", f"{root}/ledger", spec)
+    refresh_incremental(spark, chosen, f"{root}/contacts", f"{root}/ledger")
+    return read_history(spark, f"{root}/contacts")
+
+
+def snapshot_replay_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that two ways of applying the pending snapshots give, with how often each has it.
+
+    One way merges all of them in one pass, the other one after the other.
+    Unequal counts in a row are a difference between the two.
+    """
+    pending = pending_snapshots(spark, data_dir)
+    at_once = scd2.merge(_history(spark, data_dir), pending)
+    stepwise = _history(spark, data_dir)
+    path = f"{new_work_dir(spark, 'stepwise')}/history"
+    for name in _snapshot_ids(pending):
+        # Publishing each step cuts the plan, which would double with every merge.
+        publish_history(scd2.merge(stepwise, one_snapshot(pending, name)), path)
+        stepwise = read_history(spark, path)
+    return compare_rows(at_once, stepwise, "one_pass_rows", "stepwise_rows")
+
+
+def compare_rows(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
+    """Each different row of two histories with its number of copies in either."""
+    def counted(df: DataFrame, n_left: int, n_right: int) -> DataFrame:
+        return df.select(*HISTORY_COLUMNS, F.lit(n_left).alias(left_count), F.lit(n_right).alias(right_count))
+
+    both = counted(left, 1, 0).unionByName(counted(right, 0, 1))
+    return both.groupBy(*HISTORY_COLUMNS).agg(F.sum(left_count).alias(left_count), F.sum(right_count).alias(right_count))
+
+
 def ledger_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run ledger after an incremental run: old rows plus one per applied snapshot."""
     lake = _seed_lake(spark, data_dir, "ledger-after-refresh", history=False)
@@ -309,7 +501,7 @@ def compact_in_place(spark: SparkSession, silver_path: str, partition_by=("count
     if history is None:
         raise FileNotFoundError(silver_path)
     replace_table(
-        history.distinct().select(*HISTORY_COLUMNS), silver_path, partition_by, marks=read_mark(spark, silver_path)
+        history.distinct(), silver_path, partition_by, marks=read_mark(spark, silver_path), description=read_description(spark, silver_path)
     )
 
 

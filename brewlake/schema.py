@@ -98,5 +98,11 @@ class TableSpec:
     def columns(self) -> tuple[str, ...]:
         return self.fields + self.metadata
 
+    @property
+    def schema(self) -> T.StructType:
+        kinds = [(f, field_type(f)) for f in self.fields]
+        kinds += [(self.start, T.DateType()), (self.end, T.DateType()), (self.flag, T.IntegerType())]
+        return T.StructType([T.StructField(name, kind) for name, kind in kinds])
+
 
 DEFAULT_SPEC = TableSpec()

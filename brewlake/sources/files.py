@@ -57,6 +57,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def find(spark: SparkSession, folder: str, wanted) -> dict[str, list[str]]:
+    """Paths of the entries below ``folder`` whose name ``wanted`` accepts, by name.
+
+    Only names are listed.  Folders that match are not searched further, and
+    hidden ones (``_`` or ``.``) not at all.
+    """
+    found, waiting = {}, [folder]
+    while waiting:
+        path = waiting.pop()
+        fs = _fs(spark, path)
+        if not fs.exists(_path(spark, path)):
+            continue
+        for status in fs.listStatus(_path(spark, path)):
+            name, at = str(status.getPath().getName()), str(status.getPath().toString())
+            if wanted(name):
+                found.setdefault(name, []).append(at)
+            elif status.isDirectory() and name[0] not in "_.":
+                waiting.append(at)
+    return {name: sorted(found[name]) for name in sorted(found)}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (a mark or a note), replacing it."""
     out = _fs(spark, path).create(_path(spark, path), True)

@@ -38,6 +38,6 @@ def append_entries(spark: SparkSession, path: str, snapshot_ids: list[str], at:
     """Record ``snapshot_ids`` as applied at ``at`` (now by default), creating the ledger if needed."""
     if not snapshot_ids:
         return
-    at = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    at = at or dt.datetime.now(dt.timezone.utc)
     rows = [(at, f"{s}{FILE_EXTENSION}") for s in sorted(snapshot_ids)]
     append_rows(spark.createDataFrame(rows, LEDGER_SCHEMA), path)

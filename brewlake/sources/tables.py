@@ -26,6 +26,7 @@ BACKUP_SUFFIX = ".backup"
 STAGING_SUFFIX = ".staging-"
 MARK_FOLDER = "_applied"
 MARK_FILE = "snapshots.txt"
+DESCRIPTION_FILE = "table.json"
 
 
 def _new_backup_path(path: str) -> str:
@@ -104,17 +105,25 @@ def read_mark(spark: SparkSession, path: str) -> list[str]:
     return sorted(line for line in files.read_text(spark, mark).splitlines() if line)
 
 
+def read_description(spark: SparkSession, path: str) -> str | None:
+    """The description published with the table at ``path``, if any."""
+    restore_backup(spark, path)
+    file = f"{path}/{MARK_FOLDER}/{DESCRIPTION_FILE}"
+    return files.read_text(spark, file) if files.exists(spark, file) else None
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     partition_by=(),
     marks: list[str] | None = None,
     fault=None,
+    description: str | None = None,
 ) -> None:
     """Publish ``df`` as the table at ``path``, replacing any old one safely.
 
-    ``marks`` are written inside the new table before it is swapped in, so
-    data and mark appear together.  ``fault(step)`` is called at each step
+    ``marks`` and the ``description`` are written inside the new table before it is
+    swapped in, so data and mark appear together.  ``fault(step)`` is called at each step
     (``staged``, ``backed_up``) so tests can stop the job there.
     """
     spark = df.sparkSession
@@ -125,6 +134,8 @@ def replace_table(
         write_table(df, staging, partition_by)
         if marks is not None:
             _write_mark(spark, staging, marks)
+        if description is not None:
+            files.write_text(spark, f"{staging}/{MARK_FOLDER}/{DESCRIPTION_FILE}", description)
         if fault:
             fault("staged")
     except BaseException:

@@ -4,7 +4,8 @@ import json
 import os
 import tempfile
 
-from brewlake.__main__ import lake_paths, main
+from brewlake.__main__ import main
+from brewlake.plans.daily import lake_paths
 from brewlake.plans.silver import read_history
 from brewlake.schema import RECORD_FIELDS
 from brewlake.sources import ledger

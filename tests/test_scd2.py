@@ -297,14 +297,21 @@ def test_change_log_of_the_six_keys(spark):
     ])
 
 
-def test_part_files_of_one_snapshot_may_land_at_different_times(spark):
+def test_rows_that_differ_only_in_landing_time_conflict(spark):
     record = {f: "x" for f in RECORD_FIELDS} | {"id": "pinned", "longitude": 1.0, "latitude": 2.0}
     rows = [
         record | {"snapshot_id": "2025_02_01_06_00_00_breweries", "landed_at": dt.datetime(2025, 2, 1, 6, minute)}
         for minute in (1, 2)
     ]
     snapshots = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
-    assert [r.id for r in scd2.merge(None, snapshots).collect()] == ["pinned"]
+    assert scd2.merge(None, snapshots).count() == 0
+    assert [r.id for r in scd2.merge(None, snapshots.drop("landed_at")).collect()] == ["pinned"]
+
+
+def test_impossible_date_in_a_name_is_an_error(spark):
+    snapshot = spark.createDataFrame([snap_row("2025_02_30_06_00_00_breweries", "a")], SNAPSHOT_SCHEMA)
+    with pytest.raises(Exception, match="no valid date"):
+        scd2.merge(None, snapshot).collect()
 
 
 def test_date_error_survives_column_pruning(spark):
