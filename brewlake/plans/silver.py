@@ -48,17 +48,22 @@ class RefreshResult:
     repaired_ledger: list[str] = field(default_factory=list)
 
 
-def _in_arrival_order(snapshots: DataFrame, mark: str | None, recorded: set) -> tuple[list[str], list[str]]:
-    """(applied, late) names when snapshots are applied in landing order."""
-    arrivals = snapshots.groupBy("snapshot_id").agg(F.min("landed_at").alias("landed_at")).collect()
+def _arrivals(snapshots: DataFrame) -> list[str]:
+    """Snapshot names in landing order."""
+    rows = snapshots.groupBy("snapshot_id").agg(F.min("landed_at").alias("landed_at")).collect()
+    return [r["snapshot_id"] for r in sorted(rows, key=lambda r: (r["landed_at"], r["snapshot_id"]))]
+
+
+def _in_arrival_order(arrivals: list[str], mark: str | None, recorded: set) -> tuple[list[str], list[str]]:
+    """(applied, late) names when snapshots are applied as they arrive."""
     applied, late, running = [], [], mark
-    for row in sorted(arrivals, key=lambda r: (r["landed_at"], r["snapshot_id"])):
-        f = f"{row['snapshot_id']}.json"
+    for name in arrivals:
+        f = f"{name}.json"
         if running is None or f > running:
-            applied.append(row["snapshot_id"])
+            applied.append(name)
             running = f
         elif f not in recorded:
-            late.append(row["snapshot_id"])
+            late.append(name)
     return sorted(applied), late
 
 
@@ -163,6 +168,7 @@ def refresh_incremental(
     history: DataFrame | None = None,
     fault=None,
     arrival_order: bool = False,
+    arrivals: list[str] | None = None,
     names: list[str] | None = None,
     unfit: dict[str, str] | None = None,
 ) -> RefreshResult:
@@ -173,7 +179,9 @@ def refresh_incremental(
     skipped and reported in ``late``.  If a snapshot cannot be merged, those
     before it are published and recorded, then :class:`SnapshotFailedError`
     names it.  That holds for a name without a valid date too, and for those in
-    ``unfit``, which gives the reason for each.  ``names`` are all landed
+    ``unfit``, which gives the reason for each.  With ``arrival_order`` snapshots
+    count in landing order, or in that of ``arrivals``, and one named before
+    another applied earlier is late.  ``names`` are all landed
     snapshots, where they are known without reading ``snapshots``.
     ``fault(step)`` lets tests stop the run at ``staged``, ``backed_up`` and
     ``published``.
@@ -188,8 +196,8 @@ def refresh_incremental(
     recorded |= {f"{s}.json" for s in repaired}
     mark = max(recorded) if recorded else None
 
-    if arrival_order:
-        pending, late = _in_arrival_order(snapshots, mark, recorded)
+    if arrival_order or arrivals is not None:
+        pending, late = _in_arrival_order(_arrivals(snapshots) if arrivals is None else arrivals, mark, recorded)
     else:
         names = _snapshot_ids(snapshots) if names is None else sorted(names)
         pending = [s for s in names if mark is None or f"{s}.json" > mark]

@@ -8,7 +8,8 @@ landing parser downstream decides which responses are usable.
 
 Retries: a page is tried up to ``max_attempts`` times (default 3),
 ``retry_delay`` seconds apart (default 10), but only after a transient
-failure (HTTP 429 or 5xx, or a connection error); 404 and other client
+failure (HTTP 429 or 5xx, a connection error, or a 200 whose body is not a whole
+JSON array); 404 and other client
 errors are recorded once and not retried.  Spark's own task retries
 multiply these, so keep ``spark.task.maxFailures`` in mind.
 
@@ -30,6 +31,8 @@ from __future__ import annotations
 import datetime as dt
 import http.client
 import importlib
+import itertools
+import json
 import sys
 import time
 import urllib.error
@@ -65,7 +68,15 @@ def _load_transport(spec: str | None):
     return getattr(importlib.import_module(module), func)
 
 
-def fetch_page(url, page, snapshot_id, transport, max_attempts, delay, timeout, request_base):
+def is_array(body: str | None) -> bool:
+    """Whether a response body is a whole JSON array."""
+    try:
+        return isinstance(json.loads(body or ""), list)
+    except ValueError:
+        return False
+
+
+def fetch_page(url, page, snapshot_id, transport, max_attempts, delay, timeout, request_base, usable=is_array):
     """Rows for every attempt at one page."""
     rows = []
     for attempt in range(1, max_attempts + 1):
@@ -75,7 +86,8 @@ def fetch_page(url, page, snapshot_id, transport, max_attempts, delay, timeout,
         except (OSError, http.client.HTTPException, UnicodeDecodeError) as e:
             status, body = 503, f"connection error: {e}"
         rows.append((request_base + attempt, snapshot_id, page, attempt, at, status, url, body))
-        if status not in TRANSIENT or attempt == max_attempts:
+        again = status in TRANSIENT or (status == 200 and not usable(body))
+        if not again or attempt == max_attempts:
             break
         time.sleep(delay)
     return rows
@@ -131,6 +143,50 @@ class RestJsonDataSource(DataSource):
         return RestJsonReader(self.options, snapshot_id)
 
 
+REPLAY_SCHEMA = (
+    "snapshot_id string, page int, attempt int, request_id bigint, requested_at timestamp, "
+    "status int, body string, usable boolean, sent_at timestamp"
+)
+
+
+def replay(recording, retry_delay: float = 10, max_attempts: int = 3):
+    """Fetch every page of recorded responses again, by the same rules as a live page.
+
+    ``recording`` holds ``usable`` besides the columns of this source.  The nth
+    request for a page gets its nth recorded response.  One row per request
+    sent, with the response as recorded and the time of the request; save the
+    result, since reading it again would send the requests again.
+    """
+    import pyarrow as pa
+
+    columns = ["snapshot_id", "page", "request_id", "requested_at", "status", "url", "body", "usable"]
+
+    def run(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (name, page), responses in itertools.groupby(rows, lambda r: (r["snapshot_id"], r["page"])):
+            recorded = list(itertools.islice(responses, max_attempts))
+            answers = iter(recorded)
+            given = []
+
+            def answer(url, timeout, answers=answers, given=given):
+                given.append(next(answers))
+                return given[-1]["status"], given[-1]["body"]
+
+            sent = fetch_page(
+                recorded[0]["url"], page, name, answer, len(recorded), retry_delay, None, 0, lambda body, given=given: given[-1]["usable"]
+            )
+            found = [
+                {**r, "attempt": s[3], "sent_at": s[4].replace(tzinfo=dt.timezone.utc)} for r, s in zip(given, sent, strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema=result)
+
+    zone = pa.timestamp("us", "UTC")
+    kinds = [pa.string(), pa.int32(), pa.int32(), pa.int64(), zone, pa.int32(), pa.string(), pa.bool_(), zone]
+    result = pa.schema(list(zip([part.split()[0] for part in REPLAY_SCHEMA.split(", ")], kinds, strict=True)))
+    by_page = recording.select(*columns).repartition("snapshot_id", "page")
+    return by_page.sortWithinPartitions("snapshot_id", "page", "requested_at", "request_id").mapInArrow(run, REPLAY_SCHEMA)
+
+
 def register(spark) -> None:
     """Register ``rest_json`` with the session.
 
