@@ -4,11 +4,16 @@ A small network predicts every word from the two words on either side of it.
 The sum of the log-probabilities over a text is its pseudo-log-likelihood:
 fluent text scores higher per word than word salad made of the same words.
 
-The network knows classes of words.  Frequent short words have a class each;
-all others share classes by their last two letters.  A word's chance is that of
-its class times its own within the class, which comes from counts of every word
-of the corpus.  The network is trained on the corpus itself: each task fits a
-copy to the words of its own partition, and the copies are averaged in a tree.
+The network knows classes of words.  Frequent words have a class each; all
+others share classes by their last two letters.  It predicts the group of a
+class first and then the class within the group, which takes a small part of the
+work of weighing all classes.  A word's chance is that of its class times its own
+within the class, which comes from counts of every word of the corpus.
+
+The network is trained on every word of the corpus.  Texts are dealt to parts of
+about equal size by their content, a copy of the network is fitted to each part,
+and the copies are averaged in a tree.  Scores do not depend on how the input is
+divided into files.
 """
 
 from __future__ import annotations
@@ -29,33 +34,37 @@ from brewlake.llm.tables import saved
 from brewlake.session import read_input
 
 #: Class 0 stands beyond the ends of a text.
-WORD_CLASSES, ENDING_CLASSES = 255, 256
+WORD_CLASSES, ENDING_CLASSES = 511, 512
 CLASSES = 1 + WORD_CLASSES + ENDING_CLASSES
-SHORT = 4
+GROUPS, MEMBERS = 32, 32
 AROUND = (-2, -1, 1, 2)
 WIDTH = 32
 
-TRAINING_BATCH = 64
-LEARNING_RATE = 0.3
+#: Words that one copy of the network is fitted to.
+WORDS_PER_COPY = 4_000_000
+TRAINING_BATCH = 2048
+LEARNING_RATE = 0.1
 #: So few that the scores stay in the processor cache.
-TOKENS_PER_STEP = 2_000
+TOKENS_PER_STEP = 4_000
 FAN_IN = 64
 
 
 class Network(NamedTuple):
     around: np.ndarray  # neighbour position x class x width
     inner: np.ndarray
-    outer: np.ndarray  # width x class
+    outer: np.ndarray  # width x group
     bias: np.ndarray
+    member_outer: np.ndarray  # group x width x member
+    member_bias: np.ndarray  # group x member
 
 
-SHAPES = ((len(AROUND), CLASSES, WIDTH), (WIDTH,), (WIDTH, CLASSES), (CLASSES,))
+SHAPES = ((len(AROUND), CLASSES, WIDTH), (WIDTH,), (WIDTH, GROUPS), (GROUPS,), (GROUPS, WIDTH, MEMBERS), (GROUPS, MEMBERS))
 
 
 def new_network() -> Network:
     """The start that all copies share, without which they could not be averaged."""
     random = np.random.default_rng(0)
-    scales = (0.1, 0.0, 0.1, 0.0)
+    scales = (0.1, 0.0, 0.1, 0.0, 0.1, 0.0)
     return Network(*(random.normal(0, scale, shape).astype(np.float32) for scale, shape in zip(scales, SHAPES, strict=True)))
 
 
@@ -101,34 +110,84 @@ def _hidden(network: Network, classes: np.ndarray, places: np.ndarray) -> np.nda
     return np.tanh(total)
 
 
+def _by_group(classes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts ``places`` by the group of their class, and where each group then stands."""
+    groups = (classes[places] // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    starts = [0, *ends]
+    return np.argsort(groups, kind="stable"), [(g, slice(starts[g], end)) for g, end in enumerate(ends) if end > starts[g]]
+
+
+def _member_scores(network: Network, hidden: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    scores = np.empty((len(hidden), MEMBERS), np.float32)
+    for group, part in parts:
+        np.matmul(hidden[part], network.member_outer[group], out=scores[part])
+        scores[part] += network.member_bias[group]
+    return scores
+
+
+def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(1, keepdims=True)
+    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(1))
+
+
 def log_chances(network: Network, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Log-probability of the word at each place given its neighbours."""
+    """Log-probability of the class at each place given its neighbours."""
     result = np.empty(len(places))
     for at in range(0, len(places), TOKENS_PER_STEP):
-        chosen = places[at : at + TOKENS_PER_STEP]
-        scores = _hidden(network, classes, chosen) @ network.outer + network.bias
-        scores -= scores.max(1, keepdims=True)
-        own = scores[np.arange(len(chosen)), classes[chosen]]
-        result[at : at + len(chosen)] = own - np.log(np.exp(scores, out=scores).sum(1))
+        order, parts = _by_group(classes, places[at : at + TOKENS_PER_STEP])
+        chosen = places[at : at + TOKENS_PER_STEP][order]
+        hidden = _hidden(network, classes, chosen)
+        group, member = np.divmod(classes[chosen], MEMBERS)
+        chance = _log_chance(hidden @ network.outer + network.bias, group)
+        result[at + order] = chance + _log_chance(_member_scores(network, hidden, parts), member)
     return result
 
 
-def learn(network: Network, classes: np.ndarray, places: np.ndarray) -> None:
-    """One pass of gradient descent over ``places``, in place."""
+def _surprise(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Slope of the mean loss by ``scores``: the predicted chances less what came."""
+    chance = np.exp(scores - scores.max(1, keepdims=True))
+    chance /= chance.sum(1, keepdims=True)
+    chance[np.arange(len(scores)), chosen] -= 1
+    return chance / len(scores)
+
+
+def _slopes(network: Network, classes: np.ndarray, places: np.ndarray) -> Network:
+    order, parts = _by_group(classes, places)
+    places = places[order]
+    group, member = np.divmod(classes[places], MEMBERS)
+    hidden = _hidden(network, classes, places)
+    slopes = Network(*(np.zeros(shape, np.float32) for shape in SHAPES))
+
+    of_group = _surprise(hidden @ network.outer + network.bias, group)
+    slopes.outer[:], slopes.bias[:] = hidden.T @ of_group, of_group.sum(0)
+    back = of_group @ network.outer.T
+    of_member = _surprise(_member_scores(network, hidden, parts), member)
+    for g, part in parts:
+        slopes.member_outer[g], slopes.member_bias[g] = hidden[part].T @ of_member[part], of_member[part].sum(0)
+        back[part] += of_member[part] @ network.member_outer[g].T
+
+    back *= 1 - hidden**2
+    slopes.inner[:] = back.sum(0)
+    for i, distance in enumerate(AROUND):
+        beside = classes[places + distance]
+        order = np.argsort(beside.astype(np.uint16), kind="stable")
+        beside = beside[order]
+        first = np.flatnonzero(np.diff(beside, prepend=-1))
+        slopes.around[i][beside[first]] = np.add.reduceat(back[order], first)
+    return slopes
+
+
+def learn(network: Network, squares: Network, classes: np.ndarray, places: np.ndarray) -> None:
+    """One pass of gradient descent over ``places``, in place.
+
+    ``squares`` sums the squared slopes of each weight, whose steps shrink accordingly.
+    """
     for at in range(0, len(places), TRAINING_BATCH):
-        chosen = places[at : at + TRAINING_BATCH]
-        hidden = _hidden(network, classes, chosen)
-        scores = hidden @ network.outer + network.bias
-        chance = np.exp(scores - scores.max(1, keepdims=True))
-        chance /= chance.sum(1, keepdims=True)
-        chance[np.arange(len(chosen)), classes[chosen]] -= 1
-        chance *= LEARNING_RATE / TRAINING_BATCH
-        back = (chance @ network.outer.T) * (1 - hidden**2)
-        network.outer[:] -= hidden.T @ chance
-        network.bias[:] -= chance.sum(0)
-        network.inner[:] -= back.sum(0)
-        for i, distance in enumerate(AROUND):
-            np.subtract.at(network.around[i], classes[chosen + distance], back * 8)
+        slopes = _slopes(network, classes, places[at : at + TRAINING_BATCH])
+        for weights, seen, slope in zip(network, squares, slopes, strict=True):
+            seen += slope * slope
+            weights -= LEARNING_RATE * slope / (np.sqrt(seen) + 1e-7)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -145,34 +204,55 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> dict[str, int]:
-    """Classes of the most frequent words of up to four letters."""
-    top = counts.where(F.length("word") <= SHORT).orderBy(F.desc("n"), "word").limit(WORD_CLASSES).collect()
+    """Classes of the most frequent words."""
+    top = counts.orderBy(F.desc("n"), "word").limit(WORD_CLASSES).collect()
     return {row.word: i + 1 for i, row in enumerate(top)}
 
 
-def train(docs: DataFrame, known: dict[str, int]) -> Network:
-    """Fit one copy of the network per partition of ``docs`` and average them."""
+def _coded(texts: pa.Array, known: dict[str, int]) -> pa.Array:
+    """The classes of each text's words and the gap after it, two bytes each."""
+    classes, _, sizes = classes_of(texts, known)
+    ends = np.append(0, np.cumsum(sizes + 2)) * 2
+    data = pa.py_buffer(classes[2:].astype(np.uint16))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), data])
+
+
+def train(docs: DataFrame, known: dict[str, int], n_words: int) -> Network:
+    """A network fitted to all ``n_words`` words of ``docs``.
+
+    Reads ``doc_id`` and ``text``.  Only the classes of the words are shuffled.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in steps(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), _coded(texts, known)], names=["doc_id", "classes"])
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = new_network(), 0
+        network, squares, seen = new_network(), Network(*(np.zeros(shape, np.float32) for shape in SHAPES)), 0
         for batch in batches:
-            for at, texts in steps(batch.column(0)):
-                classes, places, _ = classes_of(texts, known)
-                chosen = np.random.default_rng(at).permutation(places)
-                learn(network, classes, chosen)
-                seen += len(chosen)
+            for _, part in steps(batch.column(0)):
+                classes = np.frombuffer(b"\0" * 4 + b"".join(part.to_pylist()), np.uint16).astype(np.int64)
+                places = np.random.default_rng(seen).permutation(np.flatnonzero(classes))
+                learn(network, squares, classes, places)
+                seen += len(places)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([_pack(network)], pa.binary()), pa.array([float(seen)])], names=["network", "seen"])
 
     def averaged(copies: pa.Table) -> pa.Table:
         total, seen = 0.0, 0.0
-        for network, weight in zip(copies["network"], copies["seen"].to_pylist(), strict=True):
-            total = total + np.frombuffer(network.as_py(), np.float32) * weight
+        for network, weight in sorted(zip(copies["network"].to_pylist(), copies["seen"].to_pylist(), strict=True)):
+            total = total + np.frombuffer(network, np.float32) * weight
             seen += weight
         return pa.table({"network": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary()), "seen": [seen]})
 
     schema = "network binary, seen double"
-    copies = saved(docs.select("text").mapInArrow(fitted, schema), "network-copies")
+    parts = max(1, -(-n_words // WORDS_PER_COPY))
+    texts = docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, classes binary")
+    dealt = texts.select("classes", F.pmod(F.xxhash64("doc_id", "classes"), F.lit(parts)).cast("int").alias("part"))
+    dealt = dealt.repartitionById(parts, "part").select("classes").sortWithinPartitions(F.xxhash64("classes"), "classes")
+    copies = saved(dealt.mapInArrow(fitted, schema), "network-copies")
     left = copies.count()
     while left > 1:
         groups = -(-left // FAN_IN)
@@ -241,4 +321,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
     counts = word_counts(docs)
     known = frequent_words(counts)
-    return score(docs, train(docs, known), known, counts)
+    n_words = counts.agg(F.sum("n")).first()[0] or 0
+    return score(docs, train(docs, known, n_words), known, counts)

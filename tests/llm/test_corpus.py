@@ -129,7 +129,7 @@ def test_network_beats_word_frequencies(spark):
     docs = table(spark, list(enumerate(texts)))
     counts = pseudo_likelihood.word_counts(docs)
     known = pseudo_likelihood.frequent_words(counts)
-    network = pseudo_likelihood.train(docs, known)
+    network = pseudo_likelihood.train(docs, known, 3000 * 120)
     classes, places, _ = pseudo_likelihood.classes_of(pa.array(texts[:50]), known)
     share = np.bincount(classes[places]) / len(places)
     assert pseudo_likelihood.log_chances(network, classes, places).mean() > np.log(share[classes[places]]).mean() + 0.5
@@ -147,3 +147,38 @@ def test_rare_words_score_less_than_frequent_ones_of_their_class(spark):
     score = {r.doc_id: r.log_likelihood for r in scored.collect()}
     assert score[0] - score[1] == pytest.approx(np.log(31 / 2))
     assert score[1] - score[2] == pytest.approx(np.log(2))
+
+
+def test_scores_add_up_word_by_word_whatever_the_files(spark, tmp_path):
+    random.seed(4)
+    words = ["".join(random.choices("abcdefgh", k=random.randrange(1, 7))) for _ in range(3000)]
+    rows = [(i, " ".join(random.choices(words, k=random.randrange(0, 200)))) for i in range(400)] + [(400, None), (400, None), (None, "a b")]
+    scores = []
+    for files in (1, 5):
+        folder = str(tmp_path / str(files))
+        table(spark, rows).repartition(files).write.parquet(f"{folder}/documents.parquet")
+        found = pseudo_likelihood.document_scores(spark, folder).collect()
+        scores.append(sorted((r.doc_id or -1, r.n_words, round(r.log_likelihood, 3)) for r in found))
+    assert scores[0] == scores[1]
+    assert len(scores[0]) == len(rows)
+
+    docs = table(spark, rows)
+    counts = pseudo_likelihood.word_counts(docs)
+    known = pseudo_likelihood.frequent_words(counts)
+    network = pseudo_likelihood.train(docs, known, counts.agg(F.sum("n")).first()[0])
+    n = {r.word: r.n for r in counts.collect()}
+    own = dict(zip(n, pseudo_likelihood._word_classes(pa.array(list(n)), known).tolist()))
+    text = rows[1][1].split()
+    around = [0, 0, *[own[w] for w in text], 0, 0]
+    total = 0.0
+    for i, word in enumerate(text):
+        hidden = np.tanh(network.inner + sum(network.around[k][around[i + 2 + d]] for k, d in enumerate((-2, -1, 1, 2))))
+        group, member = divmod(own[word], pseudo_likelihood.MEMBERS)
+        for values, chosen in (
+            (hidden @ network.outer + network.bias, group),
+            (hidden @ network.member_outer[group] + network.member_bias[group], member),
+        ):
+            total += values[chosen] - np.log(np.exp(values).sum())
+        if word not in known:
+            total += np.log((n[word] + 1) / (1 + sum(n[w] + 1 for w in n if own[w] == own[word])))
+    assert dict((d, s) for d, _, s in scores[0])[1] == pytest.approx(total, abs=0.05)
