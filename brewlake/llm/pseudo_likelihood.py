@@ -42,7 +42,7 @@ WIDTH = 32
 
 #: Words that one copy of the network is fitted to.
 WORDS_PER_COPY = 4_000_000
-TRAINING_BATCH = 2048
+TRAINING_BATCH = 4096
 LEARNING_RATE = 0.1
 #: So few that the scores stay in the processor cache.
 TOKENS_PER_STEP = 4_000
@@ -81,9 +81,12 @@ def _unpack(data: bytes) -> Network:
 
 
 def _word_classes(words: pa.Array, known: dict[str, int]) -> np.ndarray:
-    endings = np.asarray(pc.utf8_slice_codeunits(words, -2).to_pylist(), dtype=object)
-    own = 1 + WORD_CLASSES + (pd.util.hash_array(endings, categorize=False) % ENDING_CLASSES).astype(np.int64)
-    return np.array([known.get(w, c) for w, c in zip(words.to_pylist(), own.tolist(), strict=True)], np.int64)
+    endings = pc.dictionary_encode(pc.utf8_slice_codeunits(words, -2))
+    hashes = pd.util.hash_array(np.asarray(endings.dictionary.to_pylist(), dtype=object), categorize=False)
+    shared = 1 + WORD_CLASSES + (hashes % ENDING_CLASSES).astype(np.int64)
+    found = pc.fill_null(pc.index_in(words, value_set=pa.array(list(known), words.type)), -1).to_numpy()
+    own = np.array([*known.values(), 0], np.int64)
+    return np.where(found >= 0, own[found], shared[endings.indices.to_numpy()]) if len(words) else np.zeros(0, np.int64)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
