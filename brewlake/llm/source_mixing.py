@@ -6,15 +6,20 @@ rest is its probability of one more copy.  Dependent rounding settles these
 probabilities in pairs: words move at random from one document to the other
 until one of the two probabilities reaches 0 or 1.  The pair's expected words
 never change.  The one document per source that stays unsettled is rounded to
-the nearer side, so a source misses its target by half a document at most.
+the nearer side.  As it may be a large one, settled documents that make up for the
+difference are then turned round, large ones first, so a source misses its
+target by a few words where its documents allow it.
 
 Documents are paired within small blocks.  Each block leaves at most one
 unsettled document, and these meet in the blocks of the next level, up to one
-block per source: a reduction tree over the cluster.
+block per source: a reduction tree over the cluster.  Equal rows are counted
+first, so they take one place in a block however many they are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_ROWS = 64
+#: Different sizes per source, direction and power of two that corrections choose from.
+SIZES_PER_STEP = 64
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -120,6 +127,52 @@ def _settle_block(items: Column) -> Column:
     )
 
 
+def _turns(settled: DataFrame) -> DataFrame:
+    """How many settled rows of each size to turn round so that every source meets its target.
+
+    ``settled`` has ``source``, ``size``, ``expected`` (a chance) and ``taken``
+    (0 or 1).  Returns ``source``, ``size``, ``taken`` and ``turns``.  Sizes are
+    counted first; a source with more of them than it needs offers the most
+    frequent ones of each power of two.
+    """
+    sizes = settled.groupBy("source", "taken", "size").agg(F.count(F.lit(1)).alias("n"), F.sum("expected").alias("expected"))
+    sizes = saved(sizes, "settled-sizes")
+    missed = sizes.groupBy("source").agg(F.round(F.sum(F.col("size") * (F.col("taken") * F.col("n") - F.col("expected")))).cast("long").alias("excess"))
+    frequent = Window.partitionBy("source", "taken", F.floor(F.log2("size"))).orderBy(F.desc("n"), "size")
+    offered = sizes.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= SIZES_PER_STEP)
+    offered = offered.groupBy("source", "taken").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+
+    def step(state: Column, offer: Column) -> Column:
+        turns = F.least(offer["n"], F.floor(state["left"] / offer["size"]))
+        turn = F.struct(offer["size"].alias("size"), turns.alias("turns"))
+        chosen = F.when(turns > 0, F.concat(state["chosen"], F.array(turn))).otherwise(state["chosen"])
+        return F.struct((state["left"] - turns * offer["size"]).alias("left"), chosen.alias("chosen"))
+
+    start = F.struct(F.abs("excess").alias("left"), F.array().cast("array<struct<size:bigint,turns:bigint>>").alias("chosen"))
+    of = missed.select(F.col("source").alias("of"), "excess")
+    wanted = offered.join(of, F.col("source").eqNullSafe(F.col("of"))).where(F.col("taken") == (F.col("excess") > 0).cast("long"))
+    chosen = wanted.select("source", "taken", F.explode(F.aggregate("sizes", start, step, lambda s: s["chosen"])).alias("c"))
+    return chosen.select("source", "taken", "c.size", "c.turns")
+
+
+def _corrected(settled: DataFrame) -> DataFrame:
+    """``settled`` with the rows turned round that bring each source to its target."""
+    turns = saved(_turns(settled), "turns")
+    most = turns.agg(F.max("turns")).first()[0]
+    if not most:
+        return settled
+    on = [F.col("source").eqNullSafe(F.col("t.source")), F.col("size") == F.col("t.size"), F.col("taken") == F.col("t.taken")]
+    wanted = turns.select(F.struct("source", "size", "taken", "turns").alias("t"))
+    # The limit by a constant lets every task drop all but so many rows before the shuffle.
+    place = F.row_number().over(Window.partitionBy("source", "size", "taken").orderBy(F.xxhash64("row.key", "row.part"), "row.key", "row.part"))
+    turned = settled.join(wanted, on, "left_semi").select("source", "size", "taken", "row").withColumn("place", place).where(F.col("place") <= most)
+    turned = turned.join(wanted, on).where(F.col("place") <= F.col("t.turns"))
+    turned = turned.select(F.struct("row.key", "row.part", "source", "size").alias("turned"))
+    same = F.struct("row.key", "row.part", "source", "size").eqNullSafe(F.col("turned"))
+    found = settled.join(turned, same, "left")
+    return found.withColumn("taken", F.when(F.col("turned").isNull(), F.col("taken")).otherwise(1 - F.col("taken"))).drop("turned")
+
+
 def document_copies(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each row of ``docs``.
 
@@ -131,34 +184,49 @@ def document_copies(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
     sizes = saved(docs.select("key", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
     targets = saved(source_targets(sizes, weights, share, repeats).withColumnRenamed("source", "of"), "source-targets")
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.struct("key", "size", "source_size", "target", F.floor(factor).alias("whole")).alias("row"),
+    rows = sizes.groupBy("key", "source", "size").agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    rows = rows.withColumn("whole", F.floor(factor)).withColumn("chance", factor - F.floor(factor))
+    # Of n equal rows, n times the chance are taken once more; only the fraction that is left is settled.
+    more = F.floor(F.col("n") * F.col("chance"))
+    parts = F.array(
+        F.struct(F.lit(0).alias("part"), more.alias("rows"), F.lit(1.0).alias("chance")),
+        F.struct(F.lit(1).alias("part"), F.lit(1).cast("long").alias("rows"), (F.col("n") * F.col("chance") - more).alias("chance")),
+        F.struct(F.lit(2).alias("part"), (F.col("n") - more - 1).alias("rows"), F.lit(0.0).alias("chance")),
+    )
+    single = F.array(F.struct(F.lit(1).alias("part"), F.col("n").alias("rows"), F.col("chance").alias("chance")))
+    parts = F.when((F.col("size") > 0) & (F.col("chance") > 0) & (F.col("n") > 1), parts).otherwise(single)
+    rows = rows.select("key", "source", "size", "source_size", "target", "whole", "n_filled", F.explode(parts).alias("p")).where("p.rows > 0")
+    rows = rows.select(
+        F.struct("key", "source_size", "target", "whole", "p.part", "p.rows").alias("row"),
         "source",
         "size",
-        (factor - F.floor(factor)).alias("chance"),
-        F.pmod(F.xxhash64("key"), F.ceil(F.greatest("n_filled", F.lit(1)) / BLOCK_ROWS)).alias("block"),
+        "p.chance",
+        F.pmod(F.xxhash64("key", "size"), F.ceil(F.greatest("n_filled", F.lit(1)) / BLOCK_ROWS)).alias("block"),
     )
-    to_settle = (F.col("size") > 0) & (F.col("chance") > 0)
-    taken = [rows.where(~to_settle).select("row", F.lit(0.0).alias("chance"))]
+    to_settle = (F.col("size") > 0) & (F.col("chance") > 0) & (F.col("chance") < 1)
+    rest = rows.where(~to_settle).select("row", "size", F.col("chance").cast("long").alias("taken"))
     largest = targets.agg(F.max("n_filled")).first()[0] or 0
-    level = rows.where(to_settle).select(F.struct("source", "block").alias("place"), F.struct("size", "row", "chance").alias("item"))
+    item = F.struct("size", F.struct("row", "source", F.col("chance").alias("expected")).alias("row"), "chance")
+    level = rows.where(to_settle).select(F.struct("source", "block").alias("place"), item.alias("item"))
+    taken = []
     while True:
         settled = level.groupBy("place").agg(_settle_block(F.collect_list("item")).alias("s"))
         settled = saved(settled.select("place", "s.open", "s.done"), "settled")
-        taken.append(settled.select(F.explode("done").alias("d")).select("d.row", "d.chance"))
+        taken.append(settled.select(F.explode("done").alias("d")).select("d.row", "d.size", "d.chance"))
         largest = -(-largest // BLOCK_ROWS)
         if largest <= 1:
             break
         above = F.struct(F.col("place.source"), F.floor(F.col("place.block") / BLOCK_ROWS).alias("block"))
         level = settled.select(above.alias("place"), F.col("open").alias("item"))
     last = F.when(F.col("open.chance") >= 0.5, 1.0).otherwise(0.0)
-    taken.append(settled.select("open.row", last.alias("chance")))
-    result = taken[0]
-    for part in taken[1:]:
-        result = result.unionByName(part)
-    return result.select(
-        "row.key", "row.size", "row.source_size", "row.target", (F.col("row.whole") + F.col("chance").cast("long")).alias("copies")
-    )
+    taken.append(settled.select("open.row", "open.size", last.alias("chance")))
+    done = reduce(DataFrame.unionByName, taken)
+    done = done.select("row.row", "row.source", "row.expected", "size", F.col("chance").cast("long").alias("taken"))
+    result = rest.unionByName(_corrected(done).select("row", "size", "taken"))
+    copies = (F.col("row.whole") + F.col("taken")).alias("copies")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("row.rows")))
+    return result.select("row.key", "size", "row.source_size", "row.target", copies, each).drop("col")
 
 
 def mix(docs: DataFrame) -> DataFrame:

@@ -110,6 +110,20 @@ def test_mix_meets_its_targets(spark):
     assert sum({source[r.key]: r.target for r in found}.values()) == pytest.approx(1.5 * sum(r.size for r in found))
 
 
+def test_small_sources_with_large_documents_meet_their_targets(spark):
+    random.seed(8)
+    rows = [(i, "abc"[i % 3], "w " * (3000 if i < 6 else random.randrange(1, 200))) for i in range(300)]
+    # Rows that repeat all their values, as many as all others together.
+    rows += [(1000, "b", "w " * 20)] * 300
+    found = source_mixing.document_copies(spark.createDataFrame(rows, "key long, source string, text string")).collect()
+    assert sorted(r.key for r in found) == sorted(key for key, _, _ in rows)
+    source = {key: s for key, s, _ in rows}
+    for name in "abc":
+        own = [r for r in found if source[r.key] == name]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) < 0.01 * own[0].target
+        assert {r.copies for r in own} <= {0, 1, 2}
+
+
 def test_token_ids_equal_the_reference_library(spark):
     from sentencepiece import SentencePieceProcessor
 
