@@ -48,6 +48,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
+MATCHES_PER_RUN = 256
 SPANS = "array<struct<start:int,end:int,rule:string>>"
 
 
@@ -59,7 +60,8 @@ def find(text: Column, rule: Rule) -> Column:
     """Spans of one kind in ``text``: code points, end exclusive, left to right.
 
     The pieces between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions.  Each step of a sum copies the list so far,
+    so matches are summed in short runs, which are then moved to their places.
     """
     pattern = F.lit(rule.pattern)
 
@@ -74,8 +76,20 @@ def find(text: Column, rule: Rule) -> Column:
                 spans = F.when(F.length(value) >= rule.min_value, spans).otherwise(state["spans"])
             return F.struct(end.alias("at"), spans.alias("spans"))
 
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), zero, step, lambda state: state["spans"])
+        def summed(first: Column) -> Column:
+            last = F.least(first + MATCHES_PER_RUN, F.size(matches)) - 1
+            return F.aggregate(F.sequence(first, last), F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step)
+
+        def moved(state: Column, run: Column) -> Column:
+            spans = F.transform(
+                run["spans"],
+                lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["rule"].alias("rule")),
+            )
+            return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["runs"], F.array(spans)).alias("runs"))
+
+        runs = F.transform(F.sequence(F.lit(0), F.size(matches) - 1, F.lit(MATCHES_PER_RUN)), summed)
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+        return F.aggregate(runs, start, moved, lambda state: F.flatten(state["runs"]))
 
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     return F.when(
