@@ -3,9 +3,10 @@
 A SentencePiece model file is a protocol buffer.  This module reads the few
 fields that matter, rebuilds the same tokenizer from them (normaliser, marker
 for spaces, piece scores or merges, byte fallback), and encodes whole batches
-with several threads.  Every text is decoded again for comparison, and a share of
-them is also encoded by the sentencepiece library: should that ever give other
-ids, its own are used for the whole group of texts.
+with several threads.  Every text is decoded again for comparison, and also
+encoded by the sentencepiece library.  The two can differ where segmentations tie,
+as unigram models allow; such a text gets the ids of the sentencepiece library, so
+its ids never depend on the texts beside it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ UNIGRAM, BPE = 1, 2
 #: Characters that one call of the library encodes at most, to bound memory;
 #: a longer text is a call of its own.
 CHARS_PER_CALL = 1_000_000
-#: One text in so many is checked against the sentencepiece library.
-CHECKED_SHARE = 8
 THREADS = 2
 
 
@@ -164,9 +163,8 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if self.judge.encode(texts[::CHECKED_SHARE], num_threads=1) != ids[::CHECKED_SHARE]:
-            return self.judge.encode(texts, num_threads=1)
-        return ids
+        wanted = self.judge.encode(texts, num_threads=1)
+        return [own if own == theirs else theirs for own, theirs in zip(ids, wanted, strict=True)]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")

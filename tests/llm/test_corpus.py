@@ -1,6 +1,7 @@
 """Operators that compare or weigh whole corpora, against plain Python. All texts are made up for the tests."""
 
 import random
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,31 @@ def test_token_ids_equal_the_reference_library(spark):
     assert decoded == {i: own.decode(own.encode(t or "")) for i, t in enumerate(texts)}
 
 
+def unigram_model(pieces):
+    """A model file with these pieces and scores, made up for the test."""
+
+    def field(number, value):
+        if isinstance(value, int):
+            return bytes([number << 3, value])
+        return bytes([number << 3 | 2, len(value)]) + value
+
+    listed = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((text, score, 1) for text, score in pieces)]
+    data = b"".join(field(1, field(1, t.encode()) + b"\x15" + struct.pack("<f", s) + field(3, kind)) for t, s, kind in listed)
+    return data + field(2, field(3, sentencepiece_codec.UNIGRAM)) + field(3, field(1, b"identity"))
+
+
+def test_unigram_ties_equal_the_reference_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    random.seed(7)
+    pieces = [("▁", -2.0), ("$", -3.0), ("$$", -4.0), ("a", -3.0), ("b", -3.0), ("ab", -5.0), ("ba", -5.0), ("▁a", -4.0), ("aba", -8.0)]
+    model = unigram_model(pieces)
+    texts = ["$$$", "a $$$ $$$$$", None, ""] + ["".join(random.choices("ab$ z", k=random.randrange(1, 40))) for _ in range(500)]
+    own = SentencePieceProcessor(model_proto=model)
+    encoded = sentencepiece_codec.encode(table(spark, list(enumerate(texts))), model)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: own.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_network_beats_word_frequencies(spark):
     random.seed(3)
     sentence = "the cat sat on the mat and a dog ran to the old red barn".split()
