@@ -3,8 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  They
 miss mentions in another form, such as a phone number repeated without its
 country sign.  All matches and all other tokens with a digit or an ``@``
-therefore become nodes of a random field.  Neighbours in the text are linked,
-and so are distant mentions that repeat each other, each with the next.
+therefore become nodes of a random field, numbers written in groups as one node.
+Neighbours in the text are linked, and so are distant mentions that repeat each
+other in full or in part, each with the next.
 Messages pass along the links until the mentions of one entity agree on a label,
 which adds the missed ones.  A token that repeats no match is never added.
 """
@@ -41,6 +42,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
+#: Digits in groups, such as (020) 555 12-34, that stand apart from letters.
+_GROUPED = re.compile(r"(?<![^\x20\x09-\x0D\"'])\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)+(?![^\x20\x09-\x0D.,;:!?\"')])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -102,7 +105,7 @@ class Field(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     label: np.ndarray  # the pattern's kind, or OTHER
-    repeats: np.ndarray  # whether a mention with the same identity matched a pattern
+    repeats: np.ndarray  # the kind of a match that it repeats, or OTHER
     features: np.ndarray
     near: np.ndarray  # pairs of neighbours
     same: np.ndarray  # pairs of mentions that repeat each other
@@ -129,12 +132,24 @@ def _features(mention: str) -> tuple[int, ...]:
 N_FEATURES = len(_features("0"))
 
 
-def _identity(mention: str) -> str:
-    """Equal for mentions that repeat each other: the last nine digits of a number, else letters and digits."""
+def _names(mention: str) -> tuple[set[str], set[str]]:
+    """Names that a mention goes by, and names of mentions that it repeats.
+
+    Numbers repeat each other when their last nine digits agree, or their last
+    seven if one of them has no more than eight.  Addresses with an ``@`` do so when all letters
+    and digits agree or those before the ``@``; other mentions when all letters and digits agree.
+    """
     digits = _NOT_DIGIT.sub("", mention)
-    if len(digits) >= 9 and not any(c.isalpha() for c in mention):
-        return digits[-9:]
-    return "".join(filter(str.isalnum, mention.lower()))
+    if len(digits) >= 7 and not any(c.isalpha() for c in mention):
+        if len(digits) >= 9:
+            return {digits[-9:], "long " + digits[-7:]}, {digits[-9:], "short " + digits[-7:]}
+        return {"short " + digits[-7:]}, {"short " + digits[-7:], "long " + digits[-7:]}
+    names = {"".join(filter(str.isalnum, mention.lower()))}
+    before, at, _ = mention.lower().partition("@")
+    if at:
+        names.add("".join(filter(str.isalnum, before)) + "@")
+    names = {name for name in names if len(name) >= 6}
+    return names, names
 
 
 def build_field(texts: list[str], found: list[list[Span]]) -> Field:
@@ -145,26 +160,27 @@ def build_field(texts: list[str], found: list[list[Span]]) -> Field:
             if start >= covered:
                 mentions.append((start, end, kind))
                 covered = end
-        matched, at = list(mentions), 0
-        for token in _TOKEN.finditer(text):
-            while at < len(matched) and matched[at][1] <= token.start():
-                at += 1
-            if at == len(matched) or matched[at][0] >= token.end():
-                mentions.append((token.start(), token.end(), OTHER))
-        known = {_identity(text[start:end]) for start, end, _ in matched}
+        matched = list(mentions)
+        known = {name: kind for start, end, kind in matched for name in _names(text[start:end])[0]}
+        for pattern in (_GROUPED, _TOKEN):
+            taken, at = sorted(mentions), 0
+            for token in pattern.finditer(text):
+                while at < len(taken) and taken[at][1] <= token.start():
+                    at += 1
+                free = at == len(taken) or taken[at][0] >= token.end()
+                if free and (pattern is _TOKEN or 7 <= len(_NOT_DIGIT.sub("", token[0])) <= 19):
+                    mentions.append((token.start(), token.end(), OTHER))
         last: dict[str, int] = {}
         previous_end = None
         for start, end, kind in sorted(mentions):
             node, mention = len(nodes), text[start:end]
             if previous_end is not None and start - previous_end <= NEAR:
                 near.append((node - 1, node))
-            identity = _identity(mention)
-            if len(identity) >= 6:
-                if identity in last:
-                    same.append((last[identity], node))
-                last[identity] = node
+            names, repeated = _names(mention)
+            same += [(before, node) for before in {last[name] for name in repeated if name in last}]
+            last.update(dict.fromkeys(names, node))
             previous_end = end
-            nodes.append((index, start, end, kind, identity in known))
+            nodes.append((index, start, end, kind, min((known[name] for name in repeated if name in known), default=OTHER)))
             features.append(_features(mention))
     columns = np.array(nodes, np.int64).reshape(-1, 5).T
     pairs = [np.array(p, np.int64).reshape(-1, 2) for p in (near, same)]
@@ -234,6 +250,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         field = build_field(texts, [pattern_spans(t) for t in texts])
+        # What repeats a match in another form serves as an example of its kind.
+        field = field._replace(label=np.where(field.label == OTHER, field.repeats, field.label))
         inputs = np.hstack([field.features, _neighbour_labels(field)]).astype(np.float32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(field.text)), pa.array(field.start), pa.array(field.label), pa.array(list(inputs), pa.list_(pa.float32()))],
@@ -279,7 +297,7 @@ def find(docs: DataFrame, weights: Weights) -> DataFrame:
             added: list[list[Span]] = [[] for _ in texts]
             if len(field.text):
                 labels = label_chances(field, weights).argmax(1)
-                for node in np.flatnonzero((field.label == OTHER) & (labels != OTHER) & (field.repeats == 1)):
+                for node in np.flatnonzero((field.label == OTHER) & (labels != OTHER) & (field.repeats != OTHER)):
                     added[field.text[node]].append(Span(int(labels[node]), int(field.start[node]), int(field.end[node])))
             yield pa.RecordBatch.from_arrays([batch.column(0), listed(matched), listed(added)], names=["doc_id", "matched", "added"])
 
