@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlake.plans import daily, landing_reports, silver
-from brewlake.schema import HISTORY_SCHEMA, LANDING_SCHEMA, RECORD_FIELDS, SNAPSHOT_SCHEMA, TableSpec
+from brewlake.schema import HISTORY_SCHEMA, LANDING_SCHEMA, LEDGER_SCHEMA, RECORD_FIELDS, SNAPSHOT_SCHEMA, TableSpec
 from brewlake.session import new_work_dir, read_input
 from brewlake.sources import bronze, ledger, rest
 from tests.support import assert_same_rows, data_dir, duckdb_rows, spark_rows
@@ -58,6 +58,20 @@ def test_failed_fetch_is_an_error_that_names_its_pages_and_changes_no_table(spar
     assert [spark_rows(silver.read_history(spark, paths["silver"])), spark_rows(ledger.read_ledger(spark, paths["ledger"]))] == before
 
 
+def test_landed_snapshots_are_merged_when_no_fetched_one_is_complete(spark):
+    folder, old, new = new_work_dir(spark, "test-tables"), snapshot_name(D(2025, 3, 1)), snapshot_name(D(2025, 3, 2))
+    tables = {
+        "landing_pages": responses(spark, response(new, 1, records=[{"id": "b"}]), response(new, 2, 503)),
+        "brewery_snapshots": spark.createDataFrame([snap_row(old, "a", type_="micro")], SNAPSHOT_SCHEMA),
+        "silver_history": spark.createDataFrame([hist_row("z", start=D(2025, 1, 1), type_="nano")], HISTORY_SCHEMA),
+        "run_ledger": spark.createDataFrame([], LEDGER_SCHEMA),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    for run in (daily.medallion_daily_run,):
+        assert sorted((r["brewery_type"], r["brewery_count"]) for r in run(spark, folder).collect()) == [("micro", 1), ("nano", 1)]
+
+
 def test_each_page_is_requested_once_however_often_the_run_reads_it(spark):
     folder = new_work_dir(spark, "test-tries").replace("file:", "")
     os.makedirs(folder)
