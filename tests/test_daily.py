@@ -68,7 +68,7 @@ def test_landed_snapshots_are_merged_when_no_fetched_one_is_complete(spark):
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
-    for run in (daily.medallion_daily_run,):
+    for run in (daily.medallion_daily_run, daily.daily_run_resumed_by_layer):
         assert sorted((r["brewery_type"], r["brewery_count"]) for r in run(spark, folder).collect()) == [("micro", 1), ("nano", 1)]
 
 
