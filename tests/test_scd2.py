@@ -327,3 +327,26 @@ def test_blank_country_of_an_untouched_row_becomes_null(spark):
     history = spark.createDataFrame([hist_row("a", country=""), hist_row("b", country="", flag=0)], HISTORY_SCHEMA)
     snapshot = spark.createDataFrame([snap_row(snapshot_name(D(2025, 3, 1)), "c")], SNAPSHOT_SCHEMA)
     assert {r["id"]: r["country"] for r in scd2.merge(history, snapshot).collect()} == {"a": None, "b": None, "c": "US"}
+
+
+def test_rows_travel_to_their_key_once(spark, tmp_path):
+    from brewlake.plans.snapshot_reports import latest_record_per_brewery
+
+    rows = [snap_row(snapshot_name(D(2025, 2, d)), "a", name=str(d)) for d in (1, 2)]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).write.parquet(f"{tmp_path}/brewery_snapshots.parquet")
+    latest = latest_record_per_brewery(spark, str(tmp_path))
+    assert [r["name"] for r in latest.collect()] == ["2"]
+    plan = latest._jdf.queryExecution().sparkPlan().toString() + latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_keys_with_very_many_rows_are_cleaned_like_others(spark, monkeypatch):
+    from brewlake.operators import clean
+
+    first, second = (snapshot_name(D(2025, 2, d)) for d in (1, 2))
+    rows = [snap_row(first, "same")] * 5 + [snap_row(second, "same", name=n) for n in "xyx"]
+    rows += [snap_row(first, "differs", name=n) for n in "xyzxyz"] + [snap_row(first, "once")]
+    df = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    monkeypatch.setattr(clean, "LARGE_KEY_ROWS", 2)
+    assert sorted((r["snapshot_id"], r["id"]) for r in clean.clean_snapshots(df).collect()) == [(first, "once"), (first, "same")]
+    assert rows_of(scd2.merge(None, df)) == rows_of(scd2.merge(None, df.distinct()))
