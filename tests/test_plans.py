@@ -23,9 +23,9 @@ def test_merge_shuffles_each_row_twice_and_joins_nothing(spark):
     folder = data_dir("sf0.001")
     df = scd2.merge(read_input(spark, folder, "silver_history"), read_input(spark, folder, "brewery_snapshots"))
     text = plan_text(df)
-    # One aggregate per side (history dedupe; snapshot rows per key and
-    # snapshot), then one repartition by key shared by every window.
-    assert text.count("Exchange hashpartitioning") == 3
+    # One aggregate that dedupes the history, then one repartition by key
+    # shared by the cleaning of snapshot rows and every window.
+    assert text.count("Exchange hashpartitioning") == 2
     assert text.count("REPARTITION_BY_COL") == 1
     assert "Join" not in text
     assert "PushedFilters: [IsNotNull(flag), EqualTo(flag,1), IsNotNull(id)]" in text
@@ -34,5 +34,5 @@ def test_merge_shuffles_each_row_twice_and_joins_nothing(spark):
 def test_per_id_windows_after_cleaning_add_no_shuffle(spark):
     df = snapshot_reports.snapshot_field_changes(spark, data_dir("sf0.001"))
     text = plan_text(df)
-    # dedupe aggregate, repartition by id, then the final count per (snapshot, field)
-    assert text.count("Exchange hashpartitioning") == 3
+    # repartition by id, then the final count per (snapshot, field)
+    assert text.count("Exchange hashpartitioning") == 2
