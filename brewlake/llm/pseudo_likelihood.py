@@ -47,6 +47,8 @@ LEARNING_RATE = 0.1
 #: So few that the scores stay in the processor cache.
 TOKENS_PER_STEP = 4_000
 FAN_IN = 64
+#: Exponentials of scores up to this size, and their sums, are exact enough in four bytes.
+SAFE_SCORE = 60
 
 
 class Network(NamedTuple):
@@ -107,10 +109,10 @@ def _laid_out(own: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np
 
 
 def _hidden(network: Network, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    total = network.inner + network.around[0][classes[places + AROUND[0]]]
+    total = network.inner + network.around[0].take(classes[places + AROUND[0]], axis=0)
     for i, distance in enumerate(AROUND[1:], 1):
-        total += network.around[i][classes[places + distance]]
-    return np.tanh(total)
+        total += network.around[i].take(classes[places + distance], axis=0)
+    return np.tanh(total, out=total)
 
 
 def _by_group(classes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -129,9 +131,24 @@ def _member_scores(network: Network, hidden: np.ndarray, parts: list[tuple[int,
     return scores
 
 
+def _moderate(scores: np.ndarray) -> np.ndarray:
+    """``scores`` such that their exponentials neither overflow nor all vanish in a row.
+
+    They nearly always are so already; finding the largest of each row is slow.
+    """
+    if -SAFE_SCORE < scores.min(initial=0) and scores.max(initial=0) < SAFE_SCORE:
+        return scores
+    return scores - scores.max(1, keepdims=True)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over short rows, for which a product is faster than a sum."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
 def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(1, keepdims=True)
-    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(1))
+    scores = _moderate(scores)
+    return scores[np.arange(len(scores)), chosen] - np.log(_row_sums(np.exp(scores)))
 
 
 def log_chances(network: Network, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -149,10 +166,10 @@ def log_chances(network: Network, classes: np.ndarray, places: np.ndarray) -> np
 
 def _surprise(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Slope of the mean loss by ``scores``: the predicted chances less what came."""
-    chance = np.exp(scores - scores.max(1, keepdims=True))
-    chance /= chance.sum(1, keepdims=True)
-    chance[np.arange(len(scores)), chosen] -= 1
-    return chance / len(scores)
+    chance = np.exp(_moderate(scores))
+    chance *= (1 / (_row_sums(chance) * len(scores)))[:, None]
+    chance[np.arange(len(scores)), chosen] -= 1 / len(scores)
+    return chance
 
 
 def _slopes(network: Network, classes: np.ndarray, places: np.ndarray) -> Network:
@@ -170,14 +187,14 @@ def _slopes(network: Network, classes: np.ndarray, places: np.ndarray) -> Networ
         slopes.member_outer[g], slopes.member_bias[g] = hidden[part].T @ of_member[part], of_member[part].sum(0)
         back[part] += of_member[part] @ network.member_outer[g].T
 
-    back *= 1 - hidden**2
+    back *= 1 - hidden * hidden
     slopes.inner[:] = back.sum(0)
     for i, distance in enumerate(AROUND):
         beside = classes[places + distance]
         order = np.argsort(beside.astype(np.uint16), kind="stable")
         beside = beside[order]
         first = np.flatnonzero(np.diff(beside, prepend=-1))
-        slopes.around[i][beside[first]] = np.add.reduceat(back[order], first)
+        slopes.around[i][beside[first]] = np.add.reduceat(back.take(order, axis=0), first)
     return slopes
 
 
@@ -190,7 +207,11 @@ def learn(network: Network, squares: Network, classes: np.ndarray, places: np.nd
         slopes = _slopes(network, classes, places[at : at + TRAINING_BATCH])
         for weights, seen, slope in zip(network, squares, slopes, strict=True):
             seen += slope * slope
-            weights -= LEARNING_RATE * slope / (np.sqrt(seen) + 1e-7)
+            step = np.sqrt(seen)
+            step += 1e-7
+            np.divide(slope, step, out=step)
+            step *= LEARNING_RATE
+            weights -= step
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

@@ -222,3 +222,15 @@ def test_scores_add_up_word_by_word_whatever_the_files(spark, tmp_path):
         if word not in known:
             total += np.log((n[word] + 1) / (1 + sum(n[w] + 1 for w in n if own[w] == own[word])))
     assert dict((d, s) for d, _, s in scores[0])[1] == pytest.approx(total, abs=0.05)
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_chances_are_right_for_scores_of_any_size(scale):
+    scores = (np.random.default_rng(0).normal(0, 3, (50, 32)) * scale).astype(np.float32)
+    chosen = np.arange(50) % 32
+    exact = scores.astype(float) - scores.max(1, keepdims=True)
+    exact -= np.log(np.exp(exact).sum(1, keepdims=True))
+    np.testing.assert_allclose(pseudo_likelihood._log_chance(scores, chosen), exact[np.arange(50), chosen], rtol=1e-4, atol=1e-4)
+    slopes = np.exp(exact)
+    slopes[np.arange(50), chosen] -= 1
+    np.testing.assert_allclose(pseudo_likelihood._surprise(scores, chosen), slopes / 50, atol=1e-6)
