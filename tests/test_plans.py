@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning and the number of shuffles."""
 
-from brewlake.operators import scd2
+from brewlake.operators import clean, scd2
 from brewlake.operators.history import current
 from brewlake.operators.marts import count_by
 from brewlake.plans import snapshot_reports
@@ -36,3 +36,11 @@ def test_per_id_windows_after_cleaning_add_no_shuffle(spark):
     text = plan_text(df)
     # repartition by id, then the final count per (snapshot, field)
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_many_rows_get_more_partitions_than_the_session_asks_for(spark, monkeypatch):
+    rows = spark.range(1_000).selectExpr("cast(id as string) id", "'2025_01_01_06_00_00_breweries' snapshot_id", "1 v")
+    monkeypatch.setattr(clean, "ROWS_PER_PARTITION", 20)
+    found = clean.one_row_per_key(rows, ["id"], ["id", "snapshot_id"], ["v"])
+    assert found.count() == 1_000
+    assert found.rdd.getNumPartitions() == 50
