@@ -168,3 +168,13 @@ def test_log_in_a_text_file_is_continued(spark):
     ledger.append_entries(spark, path, ["b"], at)
     assert ledger.files.read_text(spark, path).splitlines() == [ledger.LOG_HEADER, "2025-03-01 06:00:01,a.json", "2025-03-01 06:00:01,b.json"]
     assert ledger.recorded_files(ledger.read_ledger(spark, path)) == {"a.json", "b.json"}
+
+
+def test_replaying_keys_joins_versions_and_not_landed_rows(spark, tmp_path):
+    names = [snapshot_name(D(2025, 2, d)) for d in (1, 2)]
+    spark.createDataFrame([snap_row(n, key) for n in names for key in "ab"], SNAPSHOT_SCHEMA).write.parquet(f"{tmp_path}/snaps")
+    snaps = spark.read.parquet(f"{tmp_path}/snaps")
+    base = spark.createDataFrame([hist_row("a", start=D(2025, 1, 1))], HISTORY_SCHEMA)
+    replayed = silver._replay_keys(base, base, snaps, names, names[1:], silver.DEFAULT_SPEC)
+    scans = [line for line in replayed._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and not any("phone#" in line for line in scans)
