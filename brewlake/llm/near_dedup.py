@@ -13,10 +13,10 @@ everyone is compared with one member, the hub, never all with all.  Verified
 links join classes, which soon leaves few buckets with several of them.
 
 Those buckets hold texts that share much without being near-duplicates, such as
-a long licence.  Their texts get new signatures with longer bands, which tell
-them apart better, and meet the few that stand next to them in each bucket.
-This goes on, with other signatures each time, until a turn finds next to nothing.  The
-number of comparisons grows with the number of texts, however many share a passage.
+a long licence.  Their texts are compared exactly.  Two sets that share four fifths
+of their shingles also share one among the rarest fifth of each, and few shingles
+stand before the first that they share.  Every pair of different classes of which
+that is true is compared in full, however many texts a bucket holds.
 """
 
 from __future__ import annotations
@@ -45,11 +45,8 @@ ARRIVALS = 12.0
 
 #: Turns with hubs go on while at least one comparison in so many finds a link.
 LINK_SHARE = 3
-#: Bands for texts in buckets of several classes, and how many neighbours each meets in a bucket.
-LONG_BANDS, LONG_REGISTERS, NEIGHBOURS = 100, 12, 8
-TEXTS_PER_TURN = 128
-#: These turns go on while at least one comparison in so many finds a link.
-LONG_LINK_SHARE = 500
+#: Counters that all shingles share; how rare a shingle is only sets the order.
+COUNTERS = 1 << 20
 
 U64 = np.uint64
 
@@ -196,48 +193,68 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select([0, 1]).filter(pa.array(similar))
 
 
-def _long_bands(texts: DataFrame, turn: int) -> DataFrame:
-    """Each text's buckets in long bands of a new signature of its shingle set.
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``text``; those seen once in a batch are left out."""
 
-    ``place`` holds the registers that follow the band, to sort a bucket by:
-    the more alike two texts are, the longer they agree there.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, part in steps(batch.column(0)):
+                total += np.bincount((shingles(part)[1] % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["counter", "n"])
+
+    counts = texts.select("text").mapInArrow(counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    result = np.zeros(COUNTERS, np.int32)
+    result[counts["counter"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2**31 - 1)
+    return result
+
+
+def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """The rarest shingles of each text, one of which any similar text has among its own.
+
+    ``place`` counts from the rarest shingle of the text and ``size`` is their number.
     """
 
-    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # A long signature takes thousands of draws, so few texts are signed at once.
-            for at in range(0, len(batch), TEXTS_PER_TURN):
-                part = batch.column(2).slice(at, TEXTS_PER_TURN)
+            for at, part in steps(batch.column(2)):
                 text, shingle, _ = shingles(part)
-                renamed = _mixed(shingle + U64(turn + 1))
-                registers = signatures(text, renamed, np.ones(len(text)), len(part), LONG_BANDS * LONG_REGISTERS)
-                registers = registers.reshape(len(part), LONG_BANDS, LONG_REGISTERS)
-                bucket = np.zeros(registers.shape[:2], U64)
-                for k in range(LONG_REGISTERS):
-                    bucket = _mixed(bucket * U64(31) + registers[:, :, k])
-                bucket = _mixed(bucket + np.arange(LONG_BANDS, dtype=U64))
-                place = np.roll(registers, -1, axis=1)[:, :, :8].astype(np.uint16)
-                of = pa.array(np.repeat(np.arange(at, at + len(part)), LONG_BANDS))
-                columns = [batch.column(0).take(of), batch.column(1).take(of), pa.array(bucket.reshape(-1).view(np.int64)), _binary(place.reshape(-1, 8))]
-                yield pa.RecordBatch.from_arrays(columns, names=["twin", "class", "bucket", "place"])
-
-    return texts.select("twin", "class", "text").mapInArrow(banded, "twin binary, class binary, bucket bigint, place binary")
-
-
-def _neighbours(banded: DataFrame) -> DataFrame:
-    """Pairs of different classes that stand close together in a bucket, a few for each text.
-
-    Of each class the first and the last member of a bucket stand for it, so
-    that a large class takes no more room than a small one.
+                order = np.lexsort((shingle, frequencies[(shingle % U64(COUNTERS)).astype(np.int64)], text))
+                text, shingle = text[order], shingle[order]
+                sizes = np.bincount(text, minlength=len(part))
+                place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+                rare = np.flatnonzero(place <= sizes[text] * (1 - MIN_SIMILARITY) + 1e-6)
+                of = pa.array(text[rare] + at)
+                numbers = [pa.array(shingle[rare].view(np.int64)), pa.array(place[rare].astype(np.int32)), pa.array(sizes[text[rare]].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), batch.column(1).take(of), *numbers], names=["twin", "class", "shingle", "place", "size"]
+                )
+
+    schema = "twin binary, class binary, shingle bigint, place int, size int"
+    return texts.select("twin", "class", "text").mapInArrow(chosen, schema)
+
+
+def _possible_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs of different classes that can be similar, judged by the rarest shingle they share.
+
+    Two texts share at most what follows that shingle in either.  So the shares
+    of their texts that stand before it, less what similar texts may differ by,
+    must not add up to more than nothing: ``excess`` is that number for one text.
+    A text stays only if the best placed one of another class can make up for it.
     """
-    member = F.struct("place", "twin")
-    ends = banded.groupBy("bucket", "class").agg(F.min(member).alias("first"), F.max(member).alias("last"))
-    several = ends.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    shown = ends.join(several, "bucket").select("bucket", "class", F.explode(F.array_distinct(F.array("first", "last"))).alias("member"))
-    before = Window.partitionBy("bucket").orderBy("member").rowsBetween(-NEIGHBOURS, -1)
-    met = shown.select("class", F.col("member.twin").alias("twin"), F.collect_list(F.struct("class", F.col("member.twin").alias("twin"))).over(before).alias("near"))
-    pairs = met.select("class", "twin", F.explode("near").alias("near")).where(F.col("class") != F.col("near.class"))
-    return pairs.select(F.least("twin", "near.twin").alias("twin"), F.greatest("twin", "near.twin").alias("hub")).distinct()
+    needed = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    rare = rare.withColumn("excess", F.col("place") - F.col("size") * (1 - 2 * needed))
+    holders = Window.partitionBy("shingle")
+    rare = rare.withColumn("best", F.min(F.struct("excess", "class")).over(holders))
+    rare = rare.withColumn("second", F.min(F.when(F.col("class") != F.col("best.class"), F.col("excess"))).over(holders))
+    other = F.when(F.col("class") == F.col("best.class"), F.col("second")).otherwise(F.col("best.excess"))
+    rare = saved(rare.where(F.col("excess") + other <= 1e-6).select("twin", "class", "shingle", "place", "size"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = rest >= (F.col("a.size") + F.col("b.size")) * needed - 1e-6
+    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & (F.col("a.twin") < F.col("b.twin")) & enough
+    return a.join(b, meet).select(F.col("a.twin").alias("twin"), F.col("b.twin").alias("hub")).distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -302,19 +319,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     placed = buckets.join(classes, "twin")
     several = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
     unsettled = saved(placed.join(several, "bucket", "left_semi").select("twin").distinct(), "unsettled")
-    fruitful, turn = not unsettled.isEmpty(), 0
-    unsettled = texts.join(unsettled, "twin")
-    while fruitful:
-        pairs = _neighbours(saved(_long_bands(unsettled.join(classes, "twin"), turn), "long-bands"))
-        pairs = saved(pairs.join(tested, ["twin", "hub"], "left_anti"), "pairs")
-        tested = tested.unionByName(pairs)
-        found = verified(pairs)
-        n_found = found.count()
-        fruitful = n_found > 0 and n_found * LONG_LINK_SHARE >= pairs.count()
-        if n_found:
-            links = found if links is None else links.unionByName(found)
-            classes = joined(links)
-        turn += 1
+    if not unsettled.isEmpty():
+        unsettled = texts.join(unsettled, "twin")
+        rare = _rare_shingles(unsettled.join(classes, "twin"), _frequencies(unsettled))
+        found = verified(saved(_possible_pairs(rare).join(tested, ["twin", "hub"], "left_anti"), "pairs"))
+        if not found.isEmpty():
+            classes = joined(found if links is None else links.unionByName(found))
 
     counts = prints.groupBy("twin").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
     counts = counts.join(classes, "twin", "left").withColumn("class", F.coalesce("class", "twin"))

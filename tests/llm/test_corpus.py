@@ -60,6 +60,14 @@ def test_near_copies_among_texts_with_the_same_boilerplate(spark):
     assert {r.doc_id: r.class_id for r in found} == {d: d - d % 2 for d, _ in rows}
 
 
+def test_every_possible_pair_of_a_crowded_shingle_is_compared(spark):
+    # All hold shingle 7 as their rarest; texts 40 to 49 are one class, and the last text is too long for the others.
+    rows = [(bytes([i]), bytes([min(i, 40)]), 7, 0, 10) for i in range(50)] + [(bytes([50]), bytes([50]), 7, 0, 13)]
+    rare = spark.createDataFrame(rows, "twin binary, class binary, shingle bigint, place int, size int")
+    found = sorted((r.twin[0], r.hub[0]) for r in near_dedup._possible_pairs(rare).collect())
+    assert found == [(a, b) for a in range(50) for b in range(a + 1, 50) if a < 40]
+
+
 def test_near_copies_with_passages_repeated_unequally(spark):
     rows = []
     for i in range(20):
