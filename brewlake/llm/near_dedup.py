@@ -15,8 +15,10 @@ links join classes, which soon leaves few buckets with several of them.
 Those buckets hold texts that share much without being near-duplicates, such as
 a long licence.  Their texts are compared exactly.  Two sets that share four fifths
 of their shingles also share one among the rarest fifth of each, and few shingles
-stand before the first that they share.  Every pair of different classes of which
-that is true is compared in full, however many texts a bucket holds.
+stand before the first that they share.  Each text is first compared with the text
+that its rare shingles place best: the one closest to what a crowd has in common,
+which joins most of the crowd to one class.  Then every pair of different classes
+that can still be similar is compared in full, however many texts a bucket holds.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ ARRIVALS = 12.0
 
 #: Turns with hubs go on while at least one comparison in so many finds a link.
 LINK_SHARE = 3
+#: The share of their sizes' sum that two similar texts have in common at least.
+NEEDED = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
 #: Counters that all shingles share; how rare a shingle is only sets the order.
 COUNTERS = 1 << 20
 
@@ -218,7 +222,7 @@ def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in steps(batch.column(2)):
+            for at, part in steps(batch.column(1)):
                 text, shingle, _ = shingles(part)
                 order = np.lexsort((shingle, frequencies[(shingle % U64(COUNTERS)).astype(np.int64)], text))
                 text, shingle = text[order], shingle[order]
@@ -227,32 +231,35 @@ def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 rare = np.flatnonzero(place <= sizes[text] * (1 - MIN_SIMILARITY) + 1e-6)
                 of = pa.array(text[rare] + at)
                 numbers = [pa.array(shingle[rare].view(np.int64)), pa.array(place[rare].astype(np.int32)), pa.array(sizes[text[rare]].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), *numbers], names=["twin", "class", "shingle", "place", "size"]
-                )
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), *numbers], names=["twin", "shingle", "place", "size"])
 
-    schema = "twin binary, class binary, shingle bigint, place int, size int"
-    return texts.select("twin", "class", "text").mapInArrow(chosen, schema)
+    return texts.select("twin", "text").mapInArrow(chosen, "twin binary, shingle bigint, place int, size int")
 
 
-def _possible_pairs(rare: DataFrame) -> DataFrame:
-    """All pairs of different classes that can be similar, judged by the rarest shingle they share.
+def _with_partners(rare: DataFrame) -> DataFrame:
+    """The rare shingles at which a text may meet a similar one of another class, with the best placed of those, ``hub``.
 
     Two texts share at most what follows that shingle in either.  So the shares
     of their texts that stand before it, less what similar texts may differ by,
     must not add up to more than nothing: ``excess`` is that number for one text.
     A text stays only if the best placed one of another class can make up for it.
     """
-    needed = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-    rare = rare.withColumn("excess", F.col("place") - F.col("size") * (1 - 2 * needed))
+    rare = rare.withColumn("excess", F.col("place") - F.col("size") * (1 - 2 * NEEDED))
     holders = Window.partitionBy("shingle")
-    rare = rare.withColumn("best", F.min(F.struct("excess", "class")).over(holders))
-    rare = rare.withColumn("second", F.min(F.when(F.col("class") != F.col("best.class"), F.col("excess"))).over(holders))
-    other = F.when(F.col("class") == F.col("best.class"), F.col("second")).otherwise(F.col("best.excess"))
-    rare = saved(rare.where(F.col("excess") + other <= 1e-6).select("twin", "class", "shingle", "place", "size"), "rare-shingles")
+    rare = rare.withColumn("best", F.min(F.struct("excess", "class", "twin")).over(holders))
+    own = F.col("class") == F.col("best.class")
+    rare = rare.withColumn("second", F.min(F.when(~own, F.struct("excess", "class", "twin"))).over(holders))
+    rare = rare.withColumn("other", F.when(own, F.col("second")).otherwise(F.col("best")))
+    rare = rare.where(F.col("excess") + F.col("other.excess") <= 1e-6)
+    return rare.select("twin", "class", "shingle", "place", "size", F.col("other.twin").alias("hub"))
+
+
+def _possible_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs of different classes that can be similar, judged by the rarest shingle they share."""
+    rare = saved(_with_partners(rare).drop("hub"), "rare-shingles")
     a, b = rare.alias("a"), rare.alias("b")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    enough = rest >= (F.col("a.size") + F.col("b.size")) * needed - 1e-6
+    enough = rest >= (F.col("a.size") + F.col("b.size")) * NEEDED - 1e-6
     meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & (F.col("a.twin") < F.col("b.twin")) & enough
     return a.join(b, meet).select(F.col("a.twin").alias("twin"), F.col("b.twin").alias("hub")).distinct()
 
@@ -295,15 +302,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     buckets = wanted.select("twin", F.explode("bands").alias("bucket"))
     classes = wanted.select("twin", F.col("twin").alias("class"))
     links = tested = None
-    turn, fruitful = 0, True
-    while fruitful:
-        placed = buckets.join(classes, "twin")
-        drawn = F.xxhash64("twin", F.lit(turn))
-        hubs = placed.groupBy("bucket").agg(
-            F.min_by(F.struct("twin", "class"), drawn).alias("hub"), F.min("class").alias("least"), F.max("class").alias("most")
-        )
-        pairs = placed.join(hubs.where("least != most"), "bucket").where(F.col("class") != F.col("hub.class"))
-        pairs = pairs.select(F.least("twin", "hub.twin").alias("twin"), F.greatest("twin", "hub.twin").alias("hub")).distinct()
+
+    def compared(pairs: DataFrame) -> bool:
+        """Verify pairs not seen before and join the classes they link; whether many of them did."""
+        nonlocal links, tested, classes
+        pairs = pairs.select(F.least("twin", "hub").alias("twin"), F.greatest("twin", "hub").alias("hub")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["twin", "hub"], "left_anti")
         pairs = saved(pairs, "pairs")
@@ -313,18 +316,29 @@ def near_copies(docs: DataFrame) -> DataFrame:
         if n_found:
             links = found if links is None else links.unionByName(found)
             classes = joined(links)
+        return n_found > 0 and n_found * LINK_SHARE >= pairs.count()
+
+    turn, fruitful = 0, True
+    while fruitful:
+        placed = buckets.join(classes, "twin")
+        drawn = F.xxhash64("twin", F.lit(turn))
+        hubs = placed.groupBy("bucket").agg(
+            F.min_by(F.struct("twin", "class"), drawn).alias("hub"), F.min("class").alias("least"), F.max("class").alias("most")
+        )
+        pairs = placed.join(hubs.where("least != most"), "bucket").where(F.col("class") != F.col("hub.class"))
+        fruitful = compared(pairs.select("twin", F.col("hub.twin").alias("hub")))
         turn += 1
-        fruitful = n_found > 0 and n_found * LINK_SHARE >= pairs.count()
 
     placed = buckets.join(classes, "twin")
     several = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
     unsettled = saved(placed.join(several, "bucket", "left_semi").select("twin").distinct(), "unsettled")
     if not unsettled.isEmpty():
-        unsettled = texts.join(unsettled, "twin")
-        rare = _rare_shingles(unsettled.join(classes, "twin"), _frequencies(unsettled))
-        found = verified(saved(_possible_pairs(rare).join(tested, ["twin", "hub"], "left_anti"), "pairs"))
-        if not found.isEmpty():
-            classes = joined(found if links is None else links.unionByName(found))
+        # Later turns move these texts only.
+        texts = saved(texts.join(unsettled, "twin"), "unsettled-texts")
+        rare = saved(_rare_shingles(texts, _frequencies(texts)), "rare-shingles")
+        while compared(_with_partners(rare.join(classes, "twin"))):
+            pass
+        compared(_possible_pairs(rare.join(classes, "twin")))
 
     counts = prints.groupBy("twin").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
     counts = counts.join(classes, "twin", "left").withColumn("class", F.coalesce("class", "twin"))

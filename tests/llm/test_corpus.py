@@ -68,6 +68,29 @@ def test_every_possible_pair_of_a_crowded_shingle_is_compared(spark):
     assert found == [(a, b) for a in range(50) for b in range(a + 1, 50) if a < 40]
 
 
+def test_a_crowd_around_one_text_is_not_compared_all_with_all(spark, monkeypatch):
+    # Made-up texts: each changes three to five words of the first one, so that most are less similar to each other.
+    random.seed(3)
+    words = [f"w{i}" for i in range(240)]
+    rows = [(0, " ".join(words))]
+    for d in range(1, 300):
+        changed = random.sample(range(240), random.randint(3, 5))
+        rows.append((d, " ".join(f"x{d}-{i}" if i in changed else w for i, w in enumerate(words))))
+    compared = []
+
+    def counted(df, name):
+        table = saved(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    saved = near_dedup.saved
+    monkeypatch.setattr(near_dedup, "saved", counted)
+    found = near_dedup.near_copies(table(spark, rows)).collect()
+    assert {r.class_id for r in found} == {0}
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_near_copies_with_passages_repeated_unequally(spark):
     rows = []
     for i in range(20):
